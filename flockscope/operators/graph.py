@@ -66,3 +66,40 @@ def mutual_pairs(follows: DataFrame) -> DataFrame:
         F.max("_fwd").alias("_any_fwd"), F.min("_fwd").alias("_all_fwd")
     )
     return both.where(F.col("_any_fwd") & ~F.col("_all_fwd")).select("user_a", "user_b")
+
+
+def trimmed_edges(follows: DataFrame) -> DataFrame:
+    """``(follower_id, followee_id, _edges)``: edges per trimmed id pair, repeats summed."""
+    return follows.groupBy(
+        trim_ctl(F.col("follower_id")).alias("follower_id"),
+        trim_ctl(F.col("followee_id")).alias("followee_id"),
+    ).agg(F.count(F.lit(1)).alias("_edges"))
+
+
+def edges_between_profiles(profiles: DataFrame, follows: DataFrame, label, name: str) -> DataFrame:
+    """Trimmed edges whose two ends both have a profile with a non-null ``label``.
+
+    Each trimmed id has one profile (``one_profile_per_user``); ``label`` maps
+    that profile to a column. Edges are first reduced to one row per id pair,
+    then each end is joined to the labels; the followed end, where a
+    celebrity concentrates edges, goes through the skew-splitting join.
+    Returns ``follower_id, followee_id, follower_<name>, followee_<name>, _edges``.
+    """
+    from flockscope.operators.profiles import one_profile_per_user
+    from flockscope.operators.skew import skew_split_join
+
+    chosen = one_profile_per_user(profiles)
+    labels = chosen.select(F.col("user_id").alias("_id"), label(chosen).alias("_label")).where(
+        F.col("_label").isNotNull()
+    )
+    pairs = trimmed_edges(follows)
+    by_follower = pairs.join(
+        labels.withColumnRenamed("_id", "follower_id").withColumnRenamed("_label", f"follower_{name}"),
+        "follower_id",
+        "inner",
+    )
+    followee_labels = labels.select(
+        F.col("_id").alias("_followee_key"), F.col("_label").alias(f"followee_{name}")
+    )
+    joined = skew_split_join(by_follower, followee_labels, "followee_id", "_followee_key")
+    return joined.select("follower_id", "followee_id", f"follower_{name}", f"followee_{name}", "_edges")
