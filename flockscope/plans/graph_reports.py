@@ -184,3 +184,102 @@ def approx_top_followees(follows: DataFrame, share: float = 0.01) -> DataFrame:
     return in_degree(follows).where(F.col("in_degree") >= F.lit(total * share)).select(
         "user_id", F.col("in_degree").alias("edges")
     )
+
+
+# Reference SQL (DuckDB dialect) stating the reports row by row.
+IN_DEGREE_SQL = "select followee_id as user_id, count(*) as in_degree from follows group by 1"
+OUT_DEGREE_SQL = "select follower_id as user_id, count(*) as out_degree from follows group by 1"
+IN_DEGREE_DISTRIBUTION_SQL = f"""
+select in_degree, count(*) as accounts from ({IN_DEGREE_SQL}) group by in_degree
+"""
+MUTUAL_FOLLOW_PAIRS_SQL = """
+select distinct least(a.follower_id, a.followee_id) as user_a, greatest(a.follower_id, a.followee_id) as user_b
+from follows a join follows b on a.follower_id = b.followee_id and a.followee_id = b.follower_id
+where a.follower_id <> a.followee_id
+"""
+
+
+def _labelled_edges_sql(label: str) -> str:
+    from flockscope.plans.reference_sql import ONE_PROFILE_SQL, trim_sql
+
+    return f"""
+with one as ({ONE_PROFILE_SQL}),
+lab as (select user_id, {label} as label from one),
+e as (select {trim_sql('follower_id')} as follower_id, {trim_sql('followee_id')} as followee_id from follows)
+select e.follower_id, a.label as follower_label, b.label as followee_label
+from e join lab a on a.user_id = e.follower_id join lab b on b.user_id = e.followee_id
+where a.label is not null and b.label is not null
+"""
+
+
+FOLLOW_CITY_FLOWS_SQL = f"""
+select follower_label as follower_city, followee_label as followee_city, count(*) as edges,
+       count(distinct follower_id) as distinct_followers
+from ({_labelled_edges_sql("coalesce(city, '')")}) group by 1, 2
+"""
+
+ZONE_FLOW_MATRIX_SQL = f"""
+select follower_label as follower_zone, followee_label as followee_zone, count(*) as edges
+from ({_labelled_edges_sql('''case when longitude is null or isnan(longitude) then null
+  when -longitude < 75 then 'east' when -longitude < 105 then 'central'
+  when -longitude < 120 then 'mountain' else 'pacific' end''')}) group by 1, 2
+"""
+
+
+def _top_followed_sql() -> str:
+    from flockscope.plans.reference_sql import ONE_PROFILE_SQL, trim_sql
+
+    return f"""
+with e as (select distinct {trim_sql('follower_id')} as a, {trim_sql('followee_id')} as b from follows),
+c as (select b as user_id, count(*) as followers from e where a <> '' and b <> '' and a <> b group by b),
+r as (select cast(row_number() over (order by followers desc, user_id) as integer) as rank, * from c)
+select r.rank, r.user_id, r.followers, o.city, o.state
+from r left join ({ONE_PROFILE_SQL}) o on o.user_id = r.user_id where r.rank <= 100
+"""
+
+
+TOP_FOLLOWED_ACCOUNTS_SQL = _top_followed_sql()
+
+USER_ACTIVITY_SUMMARY_SQL = """
+with ids as (
+  select user_id from profiles union select follower_id from follows
+  union select followee_id from follows union select user_id from tweets
+), p as (select user_id, count(*) as n from profiles group by 1),
+i as (select followee_id as user_id, count(*) as n, count(distinct follower_id) as d from follows group by 1),
+o as (select follower_id as user_id, count(*) as n from follows group by 1),
+t as (select user_id, count(*) as n, max(retweet_count) as m from tweets group by 1)
+select ids.user_id, coalesce(p.n, 0) as profile_rows, coalesce(i.n, 0) as in_degree,
+       coalesce(i.d, 0) as distinct_followers, coalesce(o.n, 0) as out_degree,
+       coalesce(t.n, 0) as tweets, t.m as max_retweets
+from ids left join p using (user_id) left join i using (user_id) left join o using (user_id)
+left join t using (user_id)
+"""
+
+
+def _edge_quality_sql() -> str:
+    from flockscope.plans.reference_sql import trim_sql
+
+    def blank(c):
+        return f"{trim_sql(c)} = ''"
+
+    def padded(c):
+        return f"{trim_sql(c)} <> {c}"
+
+    return f"""
+select count(*) as edges,
+       (select count(*) from (select distinct follower_id, followee_id from follows)) as distinct_edges,
+       count(*) filter (where follower_id = followee_id) as self_follows,
+       count(*) filter (where {blank('follower_id')} or {blank('followee_id')}) as blank_ids,
+       count(*) filter (where {padded('follower_id')} or {padded('followee_id')}) as padded_ids,
+       count(*) filter (where followee_id not in (select user_id from profiles)) as unknown_followee,
+       count(*) filter (where follower_id not in (select user_id from profiles)) as unknown_follower
+from follows
+"""
+
+
+EDGE_QUALITY_REPORT_SQL = _edge_quality_sql()
+
+APPROX_TOP_FOLLOWEES_SQL = """
+select followee_id as user_id, count(*) as edges from follows group by 1
+having count(*) >= 0.01 * (select count(*) from follows)
+"""
