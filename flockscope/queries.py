@@ -317,3 +317,66 @@ def follow_table_append(spark: SparkSession, folder: str) -> DataFrame:
     (lines,) = _t(spark, folder, "raw_lines")
     name = fresh_name("follows")
     return tables.follow_table_append(spark, lines, name, f"{name}_loaded")
+
+
+# Streaming jobs, run over the whole table as it stands and then read back.
+def _stream_work(spark: SparkSession, name: str) -> str:
+    return fresh_dir(spark, name)
+
+
+def stream_in_degree(spark: SparkSession, folder: str) -> DataFrame:
+    from flockscope.streaming import jobs
+
+    work = _stream_work(spark, "stream-in-degree")
+    jobs.stream_in_degree(spark, f"{folder}/follows.parquet", work)
+    return jobs.stream_in_degree_result(spark, work)
+
+
+def stream_tweet_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from flockscope.streaming import jobs
+
+    work = _stream_work(spark, "stream-tweet-dedup")
+    jobs.stream_tweet_dedup(spark, f"{folder}/tweets.parquet", work)
+    schema = read_table(spark, folder, "tweets").schema
+    return jobs.stream_tweet_dedup_result(spark, work, schema).select(*jobs.TWEET_COLUMNS)
+
+
+def stream_hourly_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    from flockscope.streaming import jobs
+
+    work = _stream_work(spark, "stream-hourly-tweets")
+    jobs.stream_hourly_tweets(spark, f"{folder}/tweets.parquet", work)
+    return jobs.stream_hourly_tweets_result(spark, work)
+
+
+def stream_state_max_retweets(spark: SparkSession, folder: str) -> DataFrame:
+    from flockscope.streaming import jobs
+
+    work = _stream_work(spark, "stream-state-retweets")
+    jobs.stream_state_max_retweets(spark, f"{folder}/tweets.parquet", read_table(spark, folder, "profiles"), work)
+    return jobs.stream_state_max_retweets_result(spark, work)
+
+
+def stream_zone_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from flockscope.streaming import jobs
+
+    work = _stream_work(spark, "stream-zone-profile")
+    profiles, follows = _t(spark, folder, "profiles", "follows")
+    jobs.stream_zone_profile(spark, f"{folder}/tweets.parquet", profiles, follows, work)
+    return jobs.stream_zone_profile_result(spark, work)
+
+
+def stream_city_reach_by_edge(spark: SparkSession, folder: str) -> DataFrame:
+    from flockscope.streaming import jobs
+
+    work = _stream_work(spark, "stream-city-reach")
+    jobs.stream_city_reach_by_edge(spark, f"{folder}/follows.parquet", read_table(spark, folder, "profiles"), work)
+    return jobs.stream_city_reach_by_edge_result(spark, work)
+
+
+def stream_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from flockscope.streaming import jobs
+
+    work = _stream_work(spark, "stream-line-ingest")
+    jobs.stream_line_ingest(spark, f"{folder}/raw_lines.parquet", work)
+    return jobs.stream_line_ingest_result(spark, work)
