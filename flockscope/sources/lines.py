@@ -217,3 +217,107 @@ def parse_centroids(lines: DataFrame) -> DataFrame:
     return t.where(
         F.col("cluster").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
+
+
+# Reference SQL (DuckDB dialect) stating the parsers line by line.
+def _trim(x: str) -> str:
+    return f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _int32(x: str) -> str:
+    return f"(case when regexp_full_match({x}, '[+-]?[0-9]+') then try_cast({x} as integer) end)"
+
+
+def _finite(x: str) -> str:
+    v = f"try_cast({x} as double)"
+    return (
+        f"(case when regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"and not isinf({v}) and not isnan({v}) then {v} end)"
+    )
+
+
+def _decimal(x: str) -> str:
+    return f"regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+
+
+def _source_sql(source: str) -> str:
+    return (
+        "select file_name, line_no, regexp_replace(line, '\\r$', '') as text "
+        f"from raw_lines where source = '{source}'"
+    )
+
+
+def _strict_split(text: str) -> str:
+    return f"string_split(regexp_replace({text}, ',+$', ''), ',')"
+
+
+def _users_sql(style: str) -> str:
+    if style == "strict":
+        split, where = _strict_split("text"), "len(f) = 11"
+    else:
+        split, where = "string_split(text, ',')", "text <> ''"
+    cols = []
+    for i, name in enumerate(USER_FIELDS, start=1):
+        raw = f"f[{i}]"
+        if style == "strict" and (name in USER_COUNTS or name in ("user_id", "city") or name in USER_COORDS):
+            raw = _trim(raw)
+        if name in USER_COUNTS:
+            cols.append(f"{_int32(raw)} as {name}")
+        elif name in USER_COORDS:
+            cols.append(f"{_finite(raw)} as {name}")
+        elif style == "lenient":
+            cols.append(f"nullif({raw}, '') as {name}")
+        else:
+            cols.append(f"{raw} as {name}")
+    return f"""
+select file_name, line_no, {', '.join(cols)}
+from (select *, {split} as f from ({_source_sql('users')})) where {where}
+"""
+
+
+SCAN_USERS_SQL = _users_sql("lenient")
+SCAN_USERS_TABLE_STYLE_SQL = _users_sql("table")
+SCAN_USERS_STRICT_SQL = _users_sql("strict")
+
+
+def _follows_sql(style: str) -> str:
+    if style == "strict":
+        return f"""
+select file_name, line_no, {_trim('f[1]')} as follower_id, {_trim('f[2]')} as followee_id
+from (select *, {_strict_split('text')} as f from ({_source_sql('follows')})) where len(f) = 2
+"""
+    value = "nullif({}, '')" if style == "lenient" else "{}"
+    return f"""
+select file_name, line_no, {value.format('f[1]')} as follower_id, {value.format('f[2]')} as followee_id
+from (select *, string_split(text, ',') as f from ({_source_sql('follows')})) where text <> ''
+"""
+
+
+SCAN_FOLLOWS_SQL = _follows_sql("lenient")
+SCAN_FOLLOWS_TABLE_STYLE_SQL = _follows_sql("table")
+SCAN_FOLLOWS_STRICT_SQL = _follows_sql("strict")
+
+SCAN_TWEETS_SQL = f"""
+select file_name, line_no, {', '.join(
+    (f"{_int32(f'f[{i}]')} as {n}" if n == 'retweet_count' else f"nullif(f[{i}], '') as {n}")
+    for i, n in enumerate(TWEET_FIELDS, start=1))}
+from (select *, string_split(text, ',') as f from ({_source_sql('tweets')})) where text <> ''
+"""
+
+SCAN_MEMBERS_SQL = f"""
+select file_name, line_no, {_int32(_trim('f[1]'))} as cluster, {_finite(_trim('f[2]'))} as latitude,
+       {_finite(_trim('f[3]'))} as longitude, try_cast({_trim('f[4]')} as double) as follower_count,
+       try_cast({_trim('f[5]')} as double) as name_length, f[6] as user_name
+from (select *, {_strict_split('text')} as f from ({_source_sql('members')}))
+where len(f) = 6 and {_int32(_trim('f[1]'))} is not null and {_decimal(_trim('f[4]'))}
+  and {_decimal(_trim('f[5]'))}
+"""
+
+SCAN_CENTROIDS_SQL = f"""
+select * from (
+  select file_name, line_no, {_int32(_trim("split_part(text, chr(9), 1)"))} as cluster,
+         {_finite(_trim('r[1]'))} as latitude, {_finite(_trim('r[2]'))} as longitude
+  from (select *, string_split(substr(text, strpos(text, chr(9)) + 1), ',') as r
+        from ({_source_sql('centroids')}) where strpos(text, chr(9)) > 0))
+where cluster is not null and latitude is not null and longitude is not null
+"""
