@@ -11,23 +11,26 @@ joins as usual with salt 0. The output is exactly the plain join's.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def hot_keys(df: DataFrame, key: str, hot_fraction: float = 0.01, min_rows: int = 10_000) -> list:
-    """Keys holding at least ``hot_fraction`` of the rows (and ``min_rows``)."""
-    total = df.count()
-    threshold = max(min_rows, int(total * hot_fraction))
-    limit = int(1 / hot_fraction) + 1
-    rows = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= threshold)
-        .orderBy(F.desc("_n"))
-        .limit(limit)
-        .collect()
-    )
+    """Keys holding at least ``hot_fraction`` of the rows (and ``min_rows``).
+
+    One pass over ``df`` counts rows per key (combined map-side); the total
+    and the hot keys are then read from those per-key counts. At most
+    ``1 / hot_fraction`` keys can qualify, so the list is small by construction.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        threshold = max(min_rows, int(total * hot_fraction))
+        limit = int(1 / hot_fraction) + 1
+        rows = counts.where(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(limit).collect()
+    finally:
+        counts.unpersist()
     return [r[0] for r in rows]
 
 
