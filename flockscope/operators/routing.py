@@ -1,0 +1,26 @@
+"""Routing rows to named branches, and joins with a chosen shuffle width."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def split_routes(df: DataFrame, routes: Mapping[str, Column], route_col: str = "route") -> DataFrame:
+    """One output row per (row, branch whose predicate holds); a row may match several or none.
+
+    A single narrow projection: no branch re-reads the input.
+    """
+    tags = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in routes.items()]))
+    return df.withColumn(route_col, F.explode(tags))
+
+
+def join_partitioned(left: DataFrame, right: DataFrame, on: str, partitions: int, how: str = "inner") -> DataFrame:
+    """Shuffle both sides into ``partitions`` partitions on ``on``, then join them there.
+
+    Both sides share one hash partitioning, so the join adds no further
+    exchange; use it to set the join's parallelism for a known data size.
+    """
+    return left.repartition(partitions, on).join(right.repartition(partitions, on), on, how)

@@ -1,0 +1,35 @@
+"""Branch routing, a sized join and tables declared over existing files."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from flockscope.operators.routing import join_partitioned, split_routes
+from flockscope.session import fresh_name
+from flockscope.sources.schemas import FOLLOWS
+from flockscope.sources.tables import external_table, scan_table
+
+
+def test_split_routes_sends_rows_to_every_matching_branch(spark):
+    df = spark.createDataFrame([(1,), (5,), (10,), (None,)], "x int")
+    routed = split_routes(df, {"small": F.col("x") < 6, "odd": F.col("x") % 2 == 1})
+    got = sorted((r.x, r.route) for r in routed.collect())
+    assert got == [(1, "odd"), (1, "small"), (5, "odd"), (5, "small")]
+
+
+def test_join_partitioned_equals_join(spark):
+    a = spark.createDataFrame([(i % 7, i) for i in range(50)], "k int, a int")
+    b = spark.createDataFrame([(i, i * 10) for i in range(5)], "k int, b int")
+    got = join_partitioned(a, b, "k", 6)
+    assert sorted(got.collect()) == sorted(a.join(b, "k").collect())
+
+
+def test_external_table_over_delimited_files(spark, tmp_path):
+    folder = tmp_path / "edges"
+    folder.mkdir()
+    # Made-up edge file with a padded id and a missing followee.
+    (folder / "part-0.txt").write_text("1,2\n 3,4\n5\n")
+    name = fresh_name("edges")
+    external_table(spark, name, FOLLOWS, str(folder))
+    got = sorted(tuple(r) for r in scan_table(spark, name, "follower_id", "followee_id").collect())
+    assert got == [(" 3", "4"), ("1", "2"), ("5", None)]
