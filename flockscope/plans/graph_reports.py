@@ -113,34 +113,41 @@ def user_activity_summary(profiles: DataFrame, follows: DataFrame, tweets: DataF
 def edge_quality_report(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row: edges, distinct edges, self-follows, blank or padded ids, unknown ends.
 
-    Unknown ends are found by reducing edges to counts per id and anti-joining
-    those with the distinct profile ids, so no join sees the hot ids' edges.
+    Edges are reduced to counts per id pair and per id; unknown ends come from
+    stacking the per-id edge counts with the profile ids and grouping on the
+    id, so no join sees the hot ids' edges. The partial results are stacked
+    and summed into the single report row.
     """
     f, g = F.col("follower_id"), F.col("followee_id")
+    zero = _zero()
     pairs = follows.groupBy("follower_id", "followee_id").agg(F.count(F.lit(1)).alias("_n"))
+    metrics = ("edges", "distinct_edges", "self_follows", "blank_ids", "padded_ids",
+               "unknown_followee", "unknown_follower")
     base = pairs.agg(
         F.sum("_n").cast("bigint").alias("edges"),
         F.count(F.lit(1)).alias("distinct_edges"),
-        F.coalesce(F.sum(F.when(f == g, F.col("_n"))), _zero()).cast("bigint").alias("self_follows"),
-        F.coalesce(F.sum(F.when(is_blank(f) | is_blank(g), F.col("_n"))), _zero()).cast("bigint").alias("blank_ids"),
-        F.coalesce(F.sum(F.when(is_padded(f) | is_padded(g), F.col("_n"))), _zero()).cast("bigint").alias("padded_ids"),
+        F.coalesce(F.sum(F.when(f == g, F.col("_n"))), zero).cast("bigint").alias("self_follows"),
+        F.coalesce(F.sum(F.when(is_blank(f) | is_blank(g), F.col("_n"))), zero).cast("bigint").alias("blank_ids"),
+        F.coalesce(F.sum(F.when(is_padded(f) | is_padded(g), F.col("_n"))), zero).cast("bigint").alias("padded_ids"),
     )
-    ids = profiles.select(F.col("user_id").alias("_id")).distinct()
-
-    def unknown(end: str, name: str) -> DataFrame:
-        per_id = follows.groupBy(F.col(end).alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
-        missing = per_id.join(ids, "_id", "left_anti")
-        return missing.agg(F.coalesce(F.sum("_n"), _zero()).cast("bigint").alias(name))
-
-    # Three one-row aggregates side by side.
-    one = F.lit(1).alias("_one")
-    return (
-        base.select("*", one)
-        .join(unknown("followee_id", "unknown_followee").select("*", one), "_one")
-        .join(unknown("follower_id", "unknown_follower").select("*", one), "_one")
-        .drop("_one")
+    as_followee = follows.groupBy(g.alias("_id")).agg(F.count(F.lit(1)).alias("_in")).select(
+        "_id", "_in", zero.alias("_out"), F.lit(0).alias("_known"))
+    as_follower = follows.groupBy(f.alias("_id")).agg(F.count(F.lit(1)).alias("_out")).select(
+        "_id", zero.alias("_in"), "_out", F.lit(0).alias("_known"))
+    known = profiles.select(F.col("user_id").alias("_id")).distinct().select(
+        "_id", zero.alias("_in"), zero.alias("_out"), F.lit(1).alias("_known"))
+    ids = as_followee.unionByName(as_follower).unionByName(known).groupBy("_id").agg(
+        F.sum("_in").alias("_in"), F.sum("_out").alias("_out"), F.max("_known").alias("_known"))
+    unknown = ids.agg(
+        F.coalesce(F.sum(F.when(F.col("_known") == 0, F.col("_in"))), zero).cast("bigint").alias("unknown_followee"),
+        F.coalesce(F.sum(F.when(F.col("_known") == 0, F.col("_out"))), zero).cast("bigint").alias("unknown_follower"),
     )
 
+    def widen(df: DataFrame) -> DataFrame:
+        return df.select(*[(F.col(m) if m in df.columns else zero).alias(m) for m in metrics])
+
+    return widen(base).unionByName(widen(unknown)).agg(*[F.sum(m).cast("bigint").alias(m) for m in metrics])
+
 
 def approx_distinct_followers_by_city(profiles: DataFrame, follows: DataFrame, lg_k: int = 14) -> DataFrame:
     """Per city (null as ''), an estimate of the distinct accounts following its residents.
