@@ -24,3 +24,9 @@ def join_partitioned(left: DataFrame, right: DataFrame, on: str, partitions: int
     exchange; use it to set the join's parallelism for a known data size.
     """
     return left.repartition(partitions, on).join(right.repartition(partitions, on), on, how)
+
+
+def project_positional(df: DataFrame, names: Mapping[int, str]) -> DataFrame:
+    """Pick columns by 0-based position and name them, for inputs known only by field order."""
+    cols = df.columns
+    return df.select(*[F.col(cols[i]).alias(name) for i, name in sorted(names.items())])

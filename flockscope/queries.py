@@ -116,7 +116,7 @@ def user_degrees(spark: SparkSession, folder: str) -> DataFrame:
     users, follows = _t(spark, folder, "profiles", "follows")
     path = fresh_dir(spark, "user-degrees")
     reach.write_user_degrees(graph.user_degrees(users, follows), path)
-    return graph.user_degrees(users, follows)
+    return reach.read_user_degrees(spark, path)
 
 
 def user_degrees_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,3 +33,11 @@ def test_external_table_over_delimited_files(spark, tmp_path):
     external_table(spark, name, FOLLOWS, str(folder))
     got = sorted(tuple(r) for r in scan_table(spark, name, "follower_id", "followee_id").collect())
     assert got == [(" 3", "4"), ("1", "2"), ("5", None)]
+
+
+def test_project_positional(spark):
+    from flockscope.operators.routing import project_positional
+
+    df = spark.createDataFrame([(1, "a", 2.0)], "_c0 int, _c1 string, _c2 double")
+    got = project_positional(df, {2: "score", 0: "id"})
+    assert got.columns == ["id", "score"] and got.first() == (1, 2.0)
