@@ -71,3 +71,20 @@ def vector_latitude(x: Column, y: Column, z: Column) -> Column:
 
 def vector_longitude(x: Column, y: Column) -> Column:
     return F.degrees(F.atan2(y, x))
+
+
+def zone_range(lon: Column, name: str) -> Column:
+    """A plain range test on longitude covering the half-open zone ``name``.
+
+    It is a superset of the zone (NaN passes some bounds), meant to be
+    combined with ``zone``; being a simple comparison it reaches the Parquet
+    scan, which can then skip row groups outside the zone.
+    """
+    a, b, c = ZONE_EDGES
+    ranges = {
+        "east": lon > -a,
+        "central": (lon > -b) & (lon <= -a),
+        "mountain": (lon > -c) & (lon <= -b),
+        "pacific": lon <= -c,
+    }
+    return ranges[name]
