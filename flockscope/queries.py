@@ -263,6 +263,10 @@ def tweet_lateness_report(spark: SparkSession, folder: str) -> DataFrame:
     return tweets.tweet_lateness_report(*_t(spark, folder, "tweets"))
 
 
+def hashtag_counts_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return tweets.hashtag_counts_by_state(*_t(spark, folder, "tweets", "profiles"))
+
+
 def approx_distinct_tweeters_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return tweets.approx_distinct_tweeters_by_state(*_t(spark, folder, "tweets", "profiles"))
 
