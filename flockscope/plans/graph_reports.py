@@ -193,7 +193,7 @@ def approx_top_followees(follows: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating the reports row by row.
+# Row-by-row SQL (DuckDB dialect) stating the reports row by row.
 IN_DEGREE_SQL = "select followee_id as user_id, count(*) as in_degree from follows group by 1"
 OUT_DEGREE_SQL = "select follower_id as user_id, count(*) as out_degree from follows group by 1"
 IN_DEGREE_DISTRIBUTION_SQL = f"""
@@ -207,7 +207,7 @@ where a.follower_id <> a.followee_id
 
 
 def _labelled_edges_sql(label: str) -> str:
-    from flockscope.plans.reference_sql import ONE_PROFILE_SQL, trim_sql
+    from flockscope.plans.sql_parts import ONE_PROFILE_SQL, trim_sql
 
     return f"""
 with one as ({ONE_PROFILE_SQL}),
@@ -234,7 +234,7 @@ from ({_labelled_edges_sql('''case when longitude is null or isnan(longitude) th
 
 
 def _top_followed_sql() -> str:
-    from flockscope.plans.reference_sql import ONE_PROFILE_SQL, trim_sql
+    from flockscope.plans.sql_parts import ONE_PROFILE_SQL, trim_sql
 
     return f"""
 with e as (select distinct {trim_sql('follower_id')} as a, {trim_sql('followee_id')} as b from follows),
@@ -264,7 +264,7 @@ left join t using (user_id)
 
 
 def _edge_quality_sql() -> str:
-    from flockscope.plans.reference_sql import trim_sql
+    from flockscope.plans.sql_parts import trim_sql
 
     def blank(c):
         return f"{trim_sql(c)} = ''"

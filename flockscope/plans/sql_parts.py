@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that state reports row by row."""
+"""Shared pieces of the row-by-row SQL (DuckDB dialect) that states what the reports return."""
 
 # Removes characters of code 32 or less at both ends of a text value.
 def trim_sql(expr: str) -> str:

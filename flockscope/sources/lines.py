@@ -219,7 +219,7 @@ def parse_centroids(lines: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating the parsers line by line.
+# Row-by-row SQL (DuckDB dialect) stating the parsers line by line.
 def _trim(x: str) -> str:
     return f"regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 

@@ -280,7 +280,7 @@ def stream_line_ingest_result(spark: SparkSession, work: str) -> DataFrame:
     return read_batches(spark, f"{work}/checks", CHECKS).drop("batch")
 
 
-# Reference SQL (DuckDB dialect) for the final state of the streaming reports
+# Row-by-row SQL (DuckDB dialect) for the final state of the streaming reports
 # whose batch counterparts do not already state it.
 TWEET_FIRST_DELIVERY_SQL = """
 select * exclude (rn) from (
