@@ -49,3 +49,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+# Session settings for large inputs: adaptive execution sizes shuffle partitions
+# from the data (start wide, coalesce to ~256 MB), splits skewed join partitions,
+# and scan splits stay at 256 MB so a task's input fits executor memory.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
+def with_scale_settings(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply ``SCALE_SETTINGS`` to a session builder.
+
+    ``shuffle_partitions`` is the starting width of every shuffle; adaptive
+    execution coalesces it down, so size it for the largest stage (input
+    bytes / 256 MB, e.g. 400000 for 100 TB).
+    """
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
