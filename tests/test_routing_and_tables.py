@@ -41,3 +41,13 @@ def test_project_positional(spark):
     df = spark.createDataFrame([(1, "a", 2.0)], "_c0 int, _c1 string, _c2 double")
     got = project_positional(df, {2: "score", 0: "id"})
     assert got.columns == ["id", "score"] and got.first() == (1, 2.0)
+
+
+def test_command_line_runs_a_report(spark, tmp_path):
+    from conftest import data_dir
+    from flockscope.__main__ import main, report_names
+
+    assert "zone_profile" in report_names() and "stream_in_degree" in report_names()
+    out = str(tmp_path / "out")
+    main(["in_degree_distribution", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() > 0
