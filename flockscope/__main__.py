@@ -1,6 +1,6 @@
 """Run one report from the command line and store its result.
 
-    spark-submit --py-files flockscope.zip -m flockscope zone_profile s3a://bucket/tables s3a://bucket/out/zone_profile
+    spark-submit --py-files flockscope.zip flockscope/__main__.py zone_profile s3a://bucket/tables s3a://bucket/out/zone_profile
     python -m flockscope zone_profile /data/tables /data/out/zone_profile --format csv
 
 The session comes from the environment (``spark-submit`` settings or a local
