@@ -47,20 +47,20 @@ KEYS = ("file_name", "line_no")
 def read_lines(spark: SparkSession, source: str, path: str) -> DataFrame:
     """Read text files as a lines DataFrame tagged with ``source``.
 
-    Line numbers count from 0 within each file, computed from the files'
-    split order without gathering a file into one task.
+    Line numbers count from 0 within each file. A line's place in its file is
+    (start offset of the file block that holds it, position within that
+    block), taken from the file source's metadata; the distributed rank then
+    numbers each file's lines without gathering a file into one task.
     """
     from flockscope.operators.ranking import rank_within_groups
 
-    raw = (
-        spark.read.text(path)
-        .select(
-            F.input_file_name().alias("file_name"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.col("value").alias("line"),
-        )
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
     )
-    numbered = rank_within_groups(raw, ["file_name"], [F.col("_pos")], rank_col="_rank")
+    numbered = rank_within_groups(raw, ["file_name"], [F.col("_block"), F.col("_pos")], rank_col="_rank")
     return numbered.select(
         F.lit(source).alias("source"),
         "file_name",

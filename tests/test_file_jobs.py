@@ -79,3 +79,20 @@ def test_ranking_files_are_grouped_and_in_rank_order(spark, tmp_path):
         assert len(lines) == len(expected)
         keys = [int(line.split("\t")[0].split(",")[1]) for line in lines]
         assert keys == [r.length_key for r in expected]
+
+
+def test_read_lines_keeps_order_across_file_splits(spark, tmp_path):
+    lines = [f"line-{i}" for i in range(5000)]
+    _write(f"{tmp_path}/big/f.txt", lines)
+    _write(f"{tmp_path}/big/g.txt", lines[:7])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_lines(spark, "s", f"{tmp_path}/big").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.file_name), []).append((r.line_no, r.line))
+    assert sorted(by_file["f.txt"]) == list(enumerate(lines))
+    assert sorted(by_file["g.txt"]) == list(enumerate(lines[:7]))
