@@ -89,3 +89,35 @@ def test_zone_profile_and_line_ingest_over_batches(spark, tmp_path):
     assert_same_rows(rows_of(got, got.columns), rows_of(line_checks(lines), got.columns))
     quarantined = spark.read.parquet(f"{work}/quarantine").count()
     assert quarantined == line_checks(lines).where("not valid").count()
+
+
+def test_hourly_and_state_reports_over_batches(spark, tmp_path):
+    from conftest import duck
+    from flockscope.streaming.jobs import HOURLY_TWEETS_SQL, STATE_MAX_RETWEETS_SQL
+
+    odd = data_dir("odd")
+    tweets = spark.read.parquet(f"{odd}/tweets.parquet")
+    profiles = spark.read.parquet(f"{odd}/profiles.parquet")
+    landing = str(tmp_path / "tweets")
+    _land(tweets, landing, 3, order="received_at")
+
+    work = str(tmp_path / "hourly")
+    jobs.stream_hourly_tweets(spark, f"{landing}/*", work, files_per_batch=1)
+    got = jobs.stream_hourly_tweets_result(spark, work)
+    res = duck(odd).execute(HOURLY_TWEETS_SQL)
+    names = [c[0] for c in res.description]
+    expected = [tuple(r[names.index(c)] for c in got.columns) for r in res.fetchall()]
+    expected = [(w.replace(tzinfo=None).isoformat(), n, m) for w, n, m in expected]
+    assert_same_rows(rows_of(got, got.columns), expected)
+    final = jobs.stream_hourly_tweets_result(spark, work, final_only=True)
+    latest = tweets.agg(F.max("received_at")).first()[0]
+    assert final.count() < got.count()
+    assert all(r.window_start.timestamp() + 3 * 3600 <= latest.timestamp() for r in final.collect())
+
+    work = str(tmp_path / "states")
+    jobs.stream_state_max_retweets(spark, f"{landing}/*", profiles, work, files_per_batch=1)
+    got = jobs.stream_state_max_retweets_result(spark, work)
+    res = duck(odd).execute(STATE_MAX_RETWEETS_SQL)
+    names = [c[0] for c in res.description]
+    expected = [tuple(r[names.index(c)] for c in got.columns) for r in res.fetchall()]
+    assert_same_rows(rows_of(got, got.columns), expected)
