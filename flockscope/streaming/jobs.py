@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from flockscope.plans.quality import line_checks
 from flockscope.plans.zones import AVERAGED, zoned_profiles
-from flockscope.session import path_exists
 from flockscope.sources import lines as line_parsers
 from flockscope.streaming.runner import read_batches, run_until_caught_up, stream_table, write_batch
 
@@ -42,8 +41,10 @@ def stream_in_degree_result(spark: SparkSession, work: str) -> DataFrame:
     return read_batches(spark, f"{work}/out", schema).groupBy("user_id").agg(F.max("in_degree").alias("in_degree"))
 
 
-# Deduplicated tweets: each batch keeps the earliest delivery of each tweet id
-# it holds and drops ids an earlier batch already emitted.
+# Deduplicated tweets: Spark's state store keeps, per tweet id, its earliest
+# delivery so far, stamped with the time of the micro-batch that brought it.
+# Each batch reports the ids it touched; an id is new exactly when its
+# earliest delivery carries this batch's stamp, and only those are written.
 TWEET_COLUMNS = (
     "user_id", "status", "original_text", "copy_text", "link", "tweet_id", "created_at", "received_at",
     "retweet_count", "favorite", "mentioned_user_id", "hashtags",
@@ -51,22 +52,22 @@ TWEET_COLUMNS = (
 
 
 def stream_tweet_dedup(spark: SparkSession, tweets_path: str, work: str, files_per_batch: int | None = None) -> None:
-    """Emit each tweet once, at its first delivery."""
+    """Emit each tweet once, at its first delivery; deliveries arrive in ``received_at`` order."""
     out = f"{work}/out"
-    stream = stream_table(spark, tweets_path, files_per_batch)
-    schema = T.StructType([f for f in stream.schema.fields if f.name in TWEET_COLUMNS])
+    rest = [c for c in TWEET_COLUMNS if c not in ("tweet_id", "received_at")]
+    stamped = stream_table(spark, tweets_path, files_per_batch).withColumn("_batch_time", F.current_timestamp())
+    earliest = stamped.groupBy("tweet_id").agg(
+        F.min(F.struct("received_at", "_batch_time", *rest)).alias("_t"),
+        F.max("_batch_time").alias("_now"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rest = [c for c in TWEET_COLUMNS if c not in ("tweet_id", "received_at")]
-        first = batch.groupBy("tweet_id").agg(F.min(F.struct("received_at", *rest)).alias("_t")).select(
+        new = batch.where(F.col("_t._batch_time") == F.col("_now")).select(
             *[F.col("tweet_id") if c == "tweet_id" else F.col(f"_t.{c}").alias(c) for c in TWEET_COLUMNS]
         )
-        if path_exists(spark, out):
-            seen = read_batches(spark, out, schema).where(F.col("batch") < batch_id).select("tweet_id")
-            first = first.join(seen, "tweet_id", "left_anti")
-        write_batch(first, out, batch_id)
+        write_batch(new, out, batch_id)
 
-    run_until_caught_up(stream, f"{work}/checkpoint", handle)
+    run_until_caught_up(earliest, f"{work}/checkpoint", handle, output_mode="update")
 
 
 def stream_tweet_dedup_result(spark: SparkSession, work: str, schema: T.StructType) -> DataFrame:
