@@ -80,10 +80,12 @@ def edges_between_profiles(profiles: DataFrame, follows: DataFrame, label, name:
     """Trimmed edges whose two ends both have a profile with a non-null ``label``.
 
     Each trimmed id has one profile (``one_profile_per_user``); ``label`` maps
-    that profile to a column. Edges are first reduced to one row per id pair,
-    then each end is joined to the labels; the followed end, where a
-    celebrity concentrates edges, goes through the skew-splitting join.
-    Returns ``follower_id, followee_id, follower_<name>, followee_<name>, _edges``.
+    that profile to a column. Each end of every edge is joined to the labels;
+    the followed end, where a celebrity concentrates edges, goes through the
+    skew-splitting join. Edges are not pre-grouped by id pair: repeats are
+    few, and grouping would cost a shuffle of the whole edge list. Returns
+    ``follower_id, followee_id, follower_<name>, followee_<name>, _edges``
+    with ``_edges`` = 1 per edge.
     """
     from flockscope.operators.profiles import one_profile_per_user
     from flockscope.operators.skew import skew_split_join
@@ -92,7 +94,11 @@ def edges_between_profiles(profiles: DataFrame, follows: DataFrame, label, name:
     labels = chosen.select(F.col("user_id").alias("_id"), label(chosen).alias("_label")).where(
         F.col("_label").isNotNull()
     )
-    pairs = trimmed_edges(follows)
+    pairs = follows.select(
+        trim_ctl(F.col("follower_id")).alias("follower_id"),
+        trim_ctl(F.col("followee_id")).alias("followee_id"),
+        F.lit(1).cast("bigint").alias("_edges"),
+    )
     by_follower = pairs.join(
         labels.withColumnRenamed("_id", "follower_id").withColumnRenamed("_label", f"follower_{name}"),
         "follower_id",
