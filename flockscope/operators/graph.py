@@ -68,13 +68,6 @@ def mutual_pairs(follows: DataFrame) -> DataFrame:
     return both.where(F.col("_any_fwd") & ~F.col("_all_fwd")).select("user_a", "user_b")
 
 
-def trimmed_edges(follows: DataFrame) -> DataFrame:
-    """``(follower_id, followee_id, _edges)``: edges per trimmed id pair, repeats summed."""
-    return follows.groupBy(
-        trim_ctl(F.col("follower_id")).alias("follower_id"),
-        trim_ctl(F.col("followee_id")).alias("followee_id"),
-    ).agg(F.count(F.lit(1)).alias("_edges"))
-
 
 def edges_between_profiles(profiles: DataFrame, follows: DataFrame, label, name: str) -> DataFrame:
     """Trimmed edges whose two ends both have a profile with a non-null ``label``.
