@@ -42,8 +42,16 @@ def skew_split_join(
     hot_fraction: float = 0.01,
     salts: int | None = None,
     min_rows: int = 10_000,
+    broadcast_rows: int = 200_000,
 ) -> DataFrame:
-    """``big JOIN small ON big[big_key] = small[small_key]``, hot keys salted."""
+    """``big JOIN small ON big[big_key] = small[small_key]``, hot keys salted.
+
+    When ``small`` is checked to hold at most ``broadcast_rows`` rows it is
+    broadcast instead: every task then joins its own rows locally, so no key
+    of ``big`` can overload a task and no salting is needed.
+    """
+    if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return big.join(F.broadcast(small), big[big_key] == small[small_key], "inner")
     hot = hot_keys(big, big_key, hot_fraction, min_rows)
     if not hot:
         return big.join(small, big[big_key] == small[small_key], "inner")

@@ -52,9 +52,10 @@ def test_skew_split_join_equals_plain_join(spark):
     )
     small = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("cold", "C2"), (None, "N")], "key string, label string")
     plain = big.join(small, big.k == small.key, "inner")
-    salted = skew_split_join(big, small, "k", "key", hot_fraction=0.1, salts=7, min_rows=10)
     cols = ["k", "x", "key", "label"]
-    assert sorted(salted.select(cols).collect()) == sorted(plain.select(cols).collect())
+    for limit in (0, 100):
+        joined = skew_split_join(big, small, "k", "key", hot_fraction=0.1, salts=7, min_rows=10, broadcast_rows=limit)
+        assert sorted(joined.select(cols).collect()) == sorted(plain.select(cols).collect())
 
 
 def test_weighted_mean_equals_mean_over_repeated_rows(spark):
