@@ -48,8 +48,9 @@ def top_followed_accounts(profiles: DataFrame, follows: DataFrame, n: int = 100)
     """The ``n`` ids with the most distinct other followers, with city and state.
 
     The global top-``n`` runs as a per-partition top-``n`` and one merge of
-    ``n`` rows per partition. Only the profiles of those ``n`` ids are then
-    deduplicated, found through a broadcast of the ``n`` ids.
+    ``n`` rows per partition; those ``n`` rows are the only data brought to
+    the driver. Only the profiles of those ``n`` ids are then deduplicated,
+    found through a broadcast of the ``n`` ids.
     """
     a = trim_ctl(F.col("follower_id"))
     b = trim_ctl(F.col("followee_id"))
@@ -59,9 +60,13 @@ def top_followed_accounts(profiles: DataFrame, follows: DataFrame, n: int = 100)
         .distinct()
     )
     counts = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("followers"))
-    top = counts.orderBy(F.desc("followers"), F.asc("user_id")).limit(n)
-    top = top.withColumn(
-        "rank", F.row_number().over(_global_order()).cast("int")
+    # The top n rows (n fixed by the caller) are computed once and held as a
+    # small table, so the edge aggregation is not run again for the second use.
+    top_rows = counts.orderBy(F.desc("followers"), F.asc("user_id")).limit(n).collect()
+    spark = follows.sparkSession
+    top = spark.createDataFrame(
+        [(i + 1, r.user_id, r.followers) for i, r in enumerate(top_rows)],
+        "rank int, user_id string, followers bigint",
     )
     wanted = F.broadcast(top.select(F.col("user_id").alias("_id")))
     candidates = profiles.join(wanted, trim_ctl(F.col("user_id")) == F.col("_id"), "left_semi")
@@ -69,18 +74,13 @@ def top_followed_accounts(profiles: DataFrame, follows: DataFrame, n: int = 100)
     return top.join(chosen, "user_id", "left").select("rank", "user_id", "followers", "city", "state")
 
 
-def _global_order():
-    from pyspark.sql import Window
-
-    # Applied to at most n rows, so one partition is fine.
-    return Window.orderBy(F.desc("followers"), F.asc("user_id"))
-
-
 def user_activity_summary(profiles: DataFrame, follows: DataFrame, tweets: DataFrame) -> DataFrame:
     """One record per id seen as a profile, follower, followee or tweet author.
 
-    Each source is reduced to one row per id, the four are stacked with a
-    union and a single grouping on the id combines them.
+    Edges are reduced once to counts per id pair, from which both ends'
+    counts follow (Spark reuses that shuffle); each source is reduced to one
+    row per id, the four are stacked with a union and a single grouping on
+    the id combines them.
     """
     null_l, null_i = F.lit(None).cast("bigint"), F.lit(None).cast("int")
     prof = profiles.groupBy("user_id").agg(F.count(F.lit(1)).alias("profile_rows"))
@@ -88,7 +88,7 @@ def user_activity_summary(profiles: DataFrame, follows: DataFrame, tweets: DataF
     ins = pairs.groupBy(F.col("followee_id").alias("user_id")).agg(
         F.sum("_n").alias("in_degree"), F.count(F.lit(1)).alias("distinct_followers")
     )
-    outs = follows.groupBy(F.col("follower_id").alias("user_id")).agg(F.count(F.lit(1)).alias("out_degree"))
+    outs = pairs.groupBy(F.col("follower_id").alias("user_id")).agg(F.sum("_n").alias("out_degree"))
     tw = tweets.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("tweets"), F.max("retweet_count").alias("max_retweets")
     )
@@ -130,9 +130,9 @@ def edge_quality_report(follows: DataFrame, profiles: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_blank(f) | is_blank(g), F.col("_n"))), zero).cast("bigint").alias("blank_ids"),
         F.coalesce(F.sum(F.when(is_padded(f) | is_padded(g), F.col("_n"))), zero).cast("bigint").alias("padded_ids"),
     )
-    as_followee = follows.groupBy(g.alias("_id")).agg(F.count(F.lit(1)).alias("_in")).select(
+    as_followee = pairs.groupBy(g.alias("_id")).agg(F.sum("_n").alias("_in")).select(
         "_id", "_in", zero.alias("_out"), F.lit(0).alias("_known"))
-    as_follower = follows.groupBy(f.alias("_id")).agg(F.count(F.lit(1)).alias("_out")).select(
+    as_follower = pairs.groupBy(f.alias("_id")).agg(F.sum("_n").alias("_out")).select(
         "_id", zero.alias("_in"), "_out", F.lit(0).alias("_known"))
     known = profiles.select(F.col("user_id").alias("_id")).distinct().select(
         "_id", zero.alias("_in"), zero.alias("_out"), F.lit(1).alias("_known"))
