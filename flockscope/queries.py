@@ -164,6 +164,10 @@ def cluster_state_mix(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.cluster_state_mix(*_t(spark, folder, "profiles", "start_centroids"))
 
 
+def kmeans_assignment_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return clusters.kmeans_assignment_drift(*_t(spark, folder, "profiles", "start_centroids"))
+
+
 def city_geo_centers(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.city_geo_centers(*_t(spark, folder, "profiles"))
 
