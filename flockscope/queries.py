@@ -23,12 +23,23 @@ def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 # Zone profile family.
+def _with_zone_folders(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Write the report's per-zone folders under a fresh work folder and return the report."""
+    from pyspark import StorageLevel
+
+    report = report.persist(StorageLevel.MEMORY_AND_DISK)
+    zones.write_zone_profile(report, fresh_dir(spark, name))
+    return report
+
+
 def zone_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return zones.zone_profile(*_t(spark, folder, "profiles", "follows", "tweets"))
+    report = zones.zone_profile(*_t(spark, folder, "profiles", "follows", "tweets"))
+    return _with_zone_folders(spark, report, "zone-profile")
 
 
 def zone_profile_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return zones.zone_profile_strict(*_t(spark, folder, "profiles", "follows", "tweets"))
+    report = zones.zone_profile_strict(*_t(spark, folder, "profiles", "follows", "tweets"))
+    return _with_zone_folders(spark, report, "zone-profile-strict")
 
 
 def zone_profile_single_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +65,9 @@ def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 # City reach family.
 def city_reach_by_edge(spark: SparkSession, folder: str) -> DataFrame:
-    return reach.city_reach_by_edge(*_t(spark, folder, "profiles", "follows"))
+    """The by-edge report as its table job: user table replaced, edges appended, results stored."""
+    users, follows = _t(spark, folder, "profiles", "follows")
+    return reach_tables_job(spark, users, follows)
 
 
 def city_reach_by_edge_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +298,8 @@ def duplicate_profile_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_bad_lines(*_t(spark, folder, "raw_lines"))
+    (lines,) = _t(spark, folder, "raw_lines")
+    return quality.route_lines(lines, fresh_dir(spark, "line-routing"))
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,18 @@ def test_key_value_round_trip_keeps_commas_and_empties(spark, tmp_path):
     back = scan_key_value(spark, str(tmp_path / "kv"), "user_id", DEGREE_VALUES)
     assert sorted(back.collect()) == sorted(df.collect())
     assert back.where(F.col("city") == "").count() == 1
+
+
+def test_route_lines_rerun_adds_nothing(spark, tmp_path):
+    from flockscope.plans.quality import route_lines
+
+    raw = spark.read.parquet(f"{data_dir('odd')}/raw_lines.parquet")
+    out = str(tmp_path / "routed")
+    first = route_lines(raw, out).count()
+    typed_users = spark.read.parquet(f"{out}/typed/users").count()
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    route_lines(raw, out)
+    assert spark.read.parquet(f"{out}/checks").count() == first == raw.count()
+    assert spark.read.parquet(f"{out}/typed/users").count() == typed_users
+    assert spark.read.parquet(f"{out}/quarantine").count() == quarantined
+    assert quarantined == line_checks(raw).where("not valid").count()
