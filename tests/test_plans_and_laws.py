@@ -30,7 +30,8 @@ def test_plan_has_no_python_rows_or_all_pairs(spark, report):
 
 
 def test_zone_profile_scans_each_input_once(spark):
-    df = q.zone_profile(spark, data_dir("sf0.001"))
+    folder = data_dir("sf0.001")
+    df = zone_profile(*[spark.read.parquet(f"{folder}/{t}.parquet") for t in ("profiles", "follows", "tweets")])
     plan = df._jdf.queryExecution().executedPlan().toString()
     for table in ("profiles.parquet", "follows.parquet", "tweets.parquet"):
         assert plan.count(table) == 1, table
