@@ -10,12 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters of code 0 to 32: what a Java-style trim removes at both ends.
-_CTL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+CONTROL_AND_SPACE = "".join(chr(code) for code in range(33))
 
 
 def trim_ctl(c: Column) -> Column:
-    """Remove characters of code 32 or less at both ends (tabs included)."""
-    return F.regexp_replace(c, _CTL_EDGES, "")
+    """Remove characters of code 32 or less at both ends (tabs included).
+
+    Spark's native ``trim(BOTH chars FROM s)``, not a regular expression.
+    """
+    return F.trim(c, F.lit(CONTROL_AND_SPACE))
 
 
 def drop_final_cr(c: Column) -> Column:
