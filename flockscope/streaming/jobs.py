@@ -20,11 +20,24 @@ from pyspark.sql import types as T
 from flockscope.plans.quality import line_checks
 from flockscope.plans.zones import AVERAGED, zoned_profiles
 from flockscope.sources import lines as line_parsers
-from flockscope.streaming.runner import read_batches, run_until_caught_up, stream_table, write_batch
+from flockscope.streaming.runner import (
+    bucketed_static,
+    read_batches,
+    run_until_caught_up,
+    stream_table,
+    write_batch,
+)
 
 _ON_TIME = 2 * 3600
 
 
+def _table_name(work: str, what: str) -> str:
+    """A catalog name for a job's static table, stable for one work folder."""
+    import hashlib
+
+    return f"{what}_{hashlib.sha1(work.encode()).hexdigest()[:12]}"
+
+
 # Running in-degree: Spark's own state store keeps one count per id; each
 # batch emits the counts it changed, and the latest count per id wins.
 def stream_in_degree(spark: SparkSession, follows_path: str, work: str, files_per_batch: int | None = None) -> None:
@@ -166,15 +179,14 @@ def stream_zone_profile(spark: SparkSession, tweets_path: str, profiles: DataFra
     static = zoned_profiles(profiles).join(out_deg, "user_id", "inner").select(
         "user_id", "zone", "state", "out_degree", *[c for c, _ in AVERAGED]
     )
-    static_path = f"{work}/static"
-    static.write.mode("overwrite").parquet(static_path)
+    static_table = bucketed_static(static, "user_id", _table_name(work, "static_zones"))
     stream = stream_table(spark, tweets_path, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_author = batch.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("tweets"), F.max("retweet_count").alias("max_retweets")
         )
-        joined = spark.read.parquet(static_path).join(per_author, "user_id", "inner")
+        joined = static_table.join(per_author, "user_id", "inner")
         w = (F.col("out_degree") * F.col("tweets")).cast("decimal(38,0)")
         aggs = [F.max("max_retweets").alias("max_retweets")]
         for c, _ in AVERAGED:
@@ -209,7 +221,11 @@ REACH_PARTS = T.StructType([
 def stream_city_reach_by_edge(spark: SparkSession, follows_path: str, profiles: DataFrame, work: str,
                               files_per_batch: int | None = None) -> None:
     """Maintain the by-edge city reach as edges arrive; profiles are static."""
-    prof = profiles.select(F.coalesce(F.col("city"), F.lit("")).alias("city"), "user_id", "friend_count", "status_count")
+    prof = bucketed_static(
+        profiles.select(F.coalesce(F.col("city"), F.lit("")).alias("city"), "user_id", "friend_count", "status_count"),
+        "user_id",
+        _table_name(work, "static_profiles"),
+    )
     stream = stream_table(spark, follows_path, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

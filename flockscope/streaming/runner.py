@@ -71,3 +71,16 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFr
     """All batch folders of ``sink``, with the batch id as column ``batch``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     return spark.read.schema(full).parquet(sink)
+
+
+def bucketed_static(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Store a job's static side as catalog table ``name``, bucketed and sorted on ``key``.
+
+    Each micro-batch then joins its (small) per-key aggregate to the table
+    without shuffling the table: only the batch side is redistributed to the
+    table's buckets. The table is rebuilt whenever the job starts.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    return spark.table(name)
