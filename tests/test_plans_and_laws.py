@@ -30,6 +30,8 @@ def test_plan_has_no_python_rows_or_all_pairs(spark, report):
 
 
 def test_zone_profile_scans_each_input_once(spark):
+    # Reports kept in the cache by earlier tests would appear inside this plan.
+    spark.catalog.clearCache()
     folder = data_dir("sf0.001")
     df = zone_profile(*[spark.read.parquet(f"{folder}/{t}.parquet") for t in ("profiles", "follows", "tweets")])
     plan = df._jdf.queryExecution().executedPlan().toString()
