@@ -141,7 +141,11 @@ def stream_state_max_retweets(spark: SparkSession, tweets_path: str, profiles: D
                               files_per_batch: int | None = None) -> None:
     """Track the best retweet count and distinct tweets per profile state."""
     stream = stream_table(spark, tweets_path, files_per_batch)
-    states = profiles.groupBy("user_id", "state").agg(F.count(F.lit(1)).alias("_n")).drop("_n")
+    states = bucketed_static(
+        profiles.groupBy("user_id", "state").agg(F.count(F.lit(1)).alias("_n")).drop("_n"),
+        "user_id",
+        _table_name(work, "static_states"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_author = batch.groupBy("user_id", "tweet_id").agg(F.max("retweet_count").alias("max_retweets"))
