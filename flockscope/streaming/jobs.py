@@ -87,7 +87,7 @@ def stream_tweet_dedup_result(spark: SparkSession, work: str, schema: T.StructTy
     return read_batches(spark, f"{work}/out", schema).drop("batch")
 
 
-# Hourly tweets: on-time deliveries reduced per (hour, tweet id) in each batch.
+# Hourly tweets: on-time deliveries reduced per (hour, tweet id) in Spark's state.
 HOURLY = T.StructType([
     T.StructField("window_start", T.TimestampType()),
     T.StructField("tweet_id", T.StringType()),
@@ -97,18 +97,26 @@ HOURLY = T.StructType([
 
 
 def stream_hourly_tweets(spark: SparkSession, tweets_path: str, work: str, files_per_batch: int | None = None) -> None:
-    """Count distinct on-time tweets per posting hour as deliveries arrive."""
+    """Count distinct on-time tweets per posting hour as deliveries arrive.
+
+    Spark's state keeps, per (hour, tweet id), the best retweet count and
+    latest delivery. The watermark trails the newest ``created_at`` by the
+    two on-time hours: with deliveries arriving in ``received_at`` order, no
+    on-time delivery can fall behind it, and the state of hours it has
+    passed is dropped. Each batch writes the (hour, tweet) rows it updated.
+    """
     stream = stream_table(spark, tweets_path, files_per_batch)
     delay = F.unix_micros("received_at") - F.unix_micros("created_at")
-    on_time = stream.where(delay <= F.lit(_ON_TIME * 1_000_000))
+    on_time = stream.where(delay <= F.lit(_ON_TIME * 1_000_000)).withWatermark("created_at", "2 hours")
+    per_tweet = on_time.groupBy(F.window("created_at", "1 hour"), "tweet_id").agg(
+        F.max("retweet_count").alias("max_retweets"), F.max("received_at").alias("last_received")
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per = batch.groupBy(F.window("created_at", "1 hour").start.alias("window_start"), "tweet_id").agg(
-            F.max("retweet_count").alias("max_retweets"), F.max("received_at").alias("last_received")
-        )
-        write_batch(per, f"{work}/out", batch_id)
+        write_batch(batch.select(F.col("window.start").alias("window_start"), "tweet_id", "max_retweets",
+                                 "last_received"), f"{work}/out", batch_id)
 
-    run_until_caught_up(on_time, f"{work}/checkpoint", handle)
+    run_until_caught_up(per_tweet, f"{work}/checkpoint", handle, output_mode="update")
 
 
 def stream_hourly_tweets_result(spark: SparkSession, work: str, final_only: bool = False) -> DataFrame:
