@@ -147,22 +147,24 @@ STATE_PARTS = T.StructType([
 
 def stream_state_max_retweets(spark: SparkSession, tweets_path: str, profiles: DataFrame, work: str,
                               files_per_batch: int | None = None) -> None:
-    """Track the best retweet count and distinct tweets per profile state."""
-    stream = stream_table(spark, tweets_path, files_per_batch)
+    """Track the best retweet count and distinct tweets per profile state.
+
+    Arriving tweets join the profile states (a table bucketed on the author
+    id); Spark's state keeps the best retweet count per (state, tweet id) and
+    each batch writes the pairs it updated.
+    """
     states = bucketed_static(
         profiles.groupBy("user_id", "state").agg(F.count(F.lit(1)).alias("_n")).drop("_n"),
         "user_id",
         _table_name(work, "static_states"),
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_author = batch.groupBy("user_id", "tweet_id").agg(F.max("retweet_count").alias("max_retweets"))
-        per = per_author.join(states, "user_id", "inner").groupBy("state", "tweet_id").agg(
-            F.max("max_retweets").alias("max_retweets")
-        )
-        write_batch(per, f"{work}/out", batch_id)
-
-    run_until_caught_up(stream, f"{work}/checkpoint", handle)
+    stream = stream_table(spark, tweets_path, files_per_batch).select("user_id", "tweet_id", "retweet_count")
+    per_pair = stream.join(states, "user_id", "inner").groupBy("state", "tweet_id").agg(
+        F.max("retweet_count").alias("max_retweets")
+    )
+    run_until_caught_up(
+        per_pair, f"{work}/checkpoint", lambda df, i: write_batch(df, f"{work}/out", i), output_mode="update"
+    )
 
 
 def stream_state_max_retweets_result(spark: SparkSession, work: str) -> DataFrame:
