@@ -5,10 +5,16 @@ report needs them) plus a work folder holding its checkpoint and its output.
 Calling the job again with the same work folder picks up only new files;
 ``*_result`` reads the current report from the output.
 
-Per-batch outputs are partial aggregates (sums, counts, maxima per key), so
-the current report is one grouped aggregation over them, and a batch that
-is replayed after a failure overwrites its own folder instead of adding to
-the totals.
+Each micro-batch writes its own output folder, which a replay after a
+failure overwrites instead of adding to. Two kinds of output exist:
+
+* updates of Spark's state store (running in-degree, first delivery per
+  tweet, best retweet count per hour or state and tweet): the latest value
+  per key is the report;
+* partial sums per batch where a batch is best reduced per author before it
+  meets a large static table (zone profile, by-edge reach): the report is
+  their grouped total. Summing per batch keeps an author with a twentieth of
+  all tweets to one row per batch.
 """
 
 from __future__ import annotations
