@@ -51,3 +51,16 @@ def test_command_line_runs_a_report(spark, tmp_path):
     out = str(tmp_path / "out")
     main(["in_degree_distribution", data_dir("sf0.001"), out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_load_overwrite_coerces_by_position(spark):
+    from pyspark.sql import types as T
+
+    from flockscope.sources.tables import declare_table, load_append, load_overwrite
+
+    name = fresh_name("reach")
+    schema = T.StructType([T.StructField("city", T.StringType()), T.StructField("avg_friends", T.IntegerType())])
+    declare_table(spark, name, schema)
+    load_append(spark.createDataFrame([("old", 1.0)], "c string, v double"), name)
+    got = load_overwrite(spark.createDataFrame([("troy", 2.9), ("reno", -2.9)], "c string, v double"), name)
+    assert sorted(tuple(r) for r in got.collect()) == [("reno", -2), ("troy", 2)]
