@@ -402,3 +402,11 @@ def stream_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = _stream_work(spark, "stream-line-ingest")
     jobs.stream_line_ingest(spark, f"{folder}/raw_lines.parquet", work)
     return jobs.stream_line_ingest_result(spark, work)
+
+
+def stream_follow_city_flows(spark: SparkSession, folder: str) -> DataFrame:
+    from flockscope.streaming import jobs
+
+    work = _stream_work(spark, "stream-city-flows")
+    jobs.stream_follow_city_flows(spark, f"{folder}/follows.parquet", read_table(spark, folder, "profiles"), work)
+    return jobs.stream_follow_city_flows_result(spark, work)

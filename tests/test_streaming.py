@@ -121,3 +121,18 @@ def test_hourly_and_state_reports_over_batches(spark, tmp_path):
     names = [c[0] for c in res.description]
     expected = [tuple(r[names.index(c)] for c in got.columns) for r in res.fetchall()]
     assert_same_rows(rows_of(got, got.columns), expected)
+
+
+def test_city_flows_over_batches_equal_the_batch_report(spark, tmp_path):
+    from flockscope.plans.graph_reports import follow_city_flows
+
+    odd = data_dir("odd")
+    profiles = spark.read.parquet(f"{odd}/profiles.parquet")
+    follows = spark.read.parquet(f"{odd}/follows.parquet")
+    landing = str(tmp_path / "edges")
+    _land(follows, landing, 3)
+    work = str(tmp_path / "flows")
+    jobs.stream_follow_city_flows(spark, f"{landing}/*", profiles, work, files_per_batch=1)
+    got = jobs.stream_follow_city_flows_result(spark, work)
+    expected = follow_city_flows(profiles, follows)
+    assert_same_rows(rows_of(got, got.columns), rows_of(expected, got.columns))
