@@ -340,7 +340,9 @@ group by p.state
 
 
 # Follow edges between home cities as edges arrive; both ends' cities come from
-# one profile per trimmed id, stored once as a bucketed table.
+# one profile per trimmed id, stored once as a bucketed table. Each batch joins
+# its edges inside foreachBatch, the followed end through the skew-splitting
+# join, and writes edge counts per (follower city, followed city, follower).
 CITY_FLOW_PARTS = T.StructType([
     T.StructField("follower_city", T.StringType()),
     T.StructField("followee_city", T.StringType()),
@@ -351,37 +353,35 @@ CITY_FLOW_PARTS = T.StructType([
 
 def stream_follow_city_flows(spark: SparkSession, follows_path: str, profiles: DataFrame, work: str,
                              files_per_batch: int | None = None) -> None:
-    """Maintain edge counts between the home cities of both ends as edges arrive.
-
-    Spark's state keeps the edge count per (follower city, followed city,
-    follower); each batch writes the triples it updated, so distinct
-    followers per city pair stay exact.
-    """
+    """Maintain edge counts and distinct followers between home cities as edges arrive."""
     from flockscope.functions.text import trim_ctl
     from flockscope.operators.profiles import one_profile_per_user
+    from flockscope.operators.skew import skew_split_join
 
     cities = bucketed_static(
         one_profile_per_user(profiles).select("user_id", F.coalesce(F.col("city"), F.lit("")).alias("city")),
         "user_id",
         _table_name(work, "static_cities"),
     )
-    edges = stream_table(spark, follows_path, files_per_batch).select(
-        trim_ctl(F.col("follower_id")).alias("follower_id"), trim_ctl(F.col("followee_id")).alias("followee_id")
-    )
-    a = cities.select(F.col("user_id").alias("follower_id"), F.col("city").alias("follower_city"))
-    b = cities.select(F.col("user_id").alias("followee_id"), F.col("city").alias("followee_city"))
-    per_triple = (
-        edges.join(a, "follower_id", "inner").join(b, "followee_id", "inner")
-        .groupBy("follower_city", "followee_city", "follower_id").agg(F.count(F.lit(1)).alias("edges"))
-    )
-    run_until_caught_up(
-        per_triple, f"{work}/checkpoint", lambda df, i: write_batch(df, f"{work}/out", i), output_mode="update"
-    )
+    stream = stream_table(spark, follows_path, files_per_batch)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        edges = batch.select(
+            trim_ctl(F.col("follower_id")).alias("follower_id"), trim_ctl(F.col("followee_id")).alias("followee_id")
+        )
+        a = cities.select(F.col("user_id").alias("follower_id"), F.col("city").alias("follower_city"))
+        b = cities.select(F.col("user_id").alias("_followee_key"), F.col("city").alias("followee_city"))
+        by_follower = edges.join(a, "follower_id", "inner")
+        both = skew_split_join(by_follower, b, "followee_id", "_followee_key")
+        part = both.groupBy("follower_city", "followee_city", "follower_id").agg(F.count(F.lit(1)).alias("edges"))
+        write_batch(part, f"{work}/out", batch_id)
+
+    run_until_caught_up(stream, f"{work}/checkpoint", handle)
 
 
 def stream_follow_city_flows_result(spark: SparkSession, work: str) -> DataFrame:
     parts = read_batches(spark, f"{work}/out", CITY_FLOW_PARTS)
-    latest = parts.groupBy("follower_city", "followee_city", "follower_id").agg(F.max("edges").alias("edges"))
+    latest = parts.groupBy("follower_city", "followee_city", "follower_id").agg(F.sum("edges").alias("edges"))
     return latest.groupBy("follower_city", "followee_city").agg(
         F.sum("edges").cast("bigint").alias("edges"), F.count(F.lit(1)).alias("distinct_followers")
     )
