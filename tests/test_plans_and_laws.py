@@ -72,3 +72,18 @@ def test_results_do_not_depend_on_partition_count(spark, partitions):
                 assert all(r.n == r.m for r in ranks)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_zone_ranges_cover_their_zones(spark):
+    from flockscope.functions.geo import ZONES, zone, zone_range
+
+    # Made-up longitudes: the three zone edges, both sides of them, east of 0, NaN and null.
+    values = [-74.99, -75.0, -75.01, -104.99, -105.0, -105.01, -119.99, -120.0, -120.01, 3.0, -180.0,
+              float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "longitude double")
+    lon = F.col("longitude")
+    for name in ZONES:
+        in_zone = df.where(zone(lon) == name).count()
+        in_both = df.where(zone_range(lon, name) & (zone(lon) == name)).count()
+        assert in_zone == in_both > 0, name
+    assert df.where(zone(lon).isNull()).count() == 2
