@@ -22,7 +22,7 @@ def report_names() -> list[str]:
     return sorted(
         name for name, fn in inspect.getmembers(queries, inspect.isfunction)
         if fn.__module__ == queries.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     )
 
 
@@ -33,11 +33,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder to write the report to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--shuffle-partitions", type=int, default=None)
+    parser.add_argument("--work", help="folder of an earlier run to continue")
+    parser.add_argument("--table", help="catalog table of an earlier run to replace or add to")
     args = parser.parse_args(argv)
+    report = getattr(queries, args.report)
+    kept = {name: value for name in ("work", "table") if (value := getattr(args, name))}
+    if unknown := kept.keys() - inspect.signature(report).parameters.keys():
+        parser.error(f"{args.report} takes no --{min(unknown)}")
 
     spark = with_scale_settings(SparkSession.builder.appName(f"flockscope-{args.report}"),
                                 args.shuffle_partitions).getOrCreate()
-    result = getattr(queries, args.report)(spark, args.tables)
+    result = report(spark, args.tables, **kept)
     writer = result.write.mode("overwrite").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -73,15 +73,15 @@ def edges_between_profiles(profiles: DataFrame, follows: DataFrame, label, name:
     """Trimmed edges whose two ends both have a profile with a non-null ``label``.
 
     Each trimmed id has one profile (``one_profile_per_user``); ``label`` maps
-    that profile to a column. Each end of every edge is joined to the labels;
-    the followed end, where a celebrity concentrates edges, goes through the
-    skew-splitting join. Edges are not pre-grouped by id pair: repeats are
+    that profile to a column. Each end of every edge is joined to the labels
+    by the skew-splitting join: celebrities concentrate edges at the followed end,
+    automated accounts at the other. Edges are not pre-grouped by id pair: repeats are
     few, and grouping would cost a shuffle of the whole edge list. Returns
     ``follower_id, followee_id, follower_<name>, followee_<name>, _edges``
     with ``_edges`` = 1 per edge.
     """
     from flockscope.operators.profiles import one_profile_per_user
-    from flockscope.operators.skew import skew_split_join
+    from flockscope.operators.skew import hot_keys, skew_split_join
 
     chosen = one_profile_per_user(profiles)
     labels = chosen.select(F.col("user_id").alias("_id"), label(chosen).alias("_label")).where(
@@ -92,13 +92,12 @@ def edges_between_profiles(profiles: DataFrame, follows: DataFrame, label, name:
         trim_ctl(F.col("followee_id")).alias("followee_id"),
         F.lit(1).cast("bigint").alias("_edges"),
     )
-    by_follower = pairs.join(
-        labels.withColumnRenamed("_id", "follower_id").withColumnRenamed("_label", f"follower_{name}"),
-        "follower_id",
-        "inner",
-    )
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_followees = hot_keys(pairs, "followee_id", partitions)
+    follower_labels = labels.select(F.col("_id").alias("_follower_key"), F.col("_label").alias(f"follower_{name}"))
+    by_follower = skew_split_join(pairs, follower_labels, "follower_id", "_follower_key").drop("_follower_key")
     followee_labels = labels.select(
         F.col("_id").alias("_followee_key"), F.col("_label").alias(f"followee_{name}")
     )
-    joined = skew_split_join(by_follower, followee_labels, "followee_id", "_followee_key")
+    joined = skew_split_join(by_follower, followee_labels, "followee_id", "_followee_key", hot_followees)
     return joined.select("follower_id", "followee_id", f"follower_{name}", f"followee_{name}", "_edges")

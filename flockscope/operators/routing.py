@@ -1,4 +1,4 @@
-"""Routing rows to named branches, and joins with a chosen shuffle width."""
+"""Routing rows to named branches, and naming columns by position."""
 
 from __future__ import annotations
 
@@ -17,15 +17,6 @@ def split_routes(df: DataFrame, routes: Mapping[str, Column], route_col: str = "
     return df.withColumn(route_col, F.explode(tags))
 
 
-def join_partitioned(left: DataFrame, right: DataFrame, on: str, partitions: int, how: str = "inner") -> DataFrame:
-    """Shuffle both sides into ``partitions`` partitions on ``on``, then join them there.
-
-    Both sides share one hash partitioning, so the join adds no further
-    exchange; use it to set the join's parallelism for a known data size.
-    """
-    return left.repartition(partitions, on).join(right.repartition(partitions, on), on, how)
-
-
 def project_positional(df: DataFrame, names: Mapping[int, str]) -> DataFrame:
     """Pick columns by 0-based position and name them, for inputs known only by field order."""
     cols = df.columns

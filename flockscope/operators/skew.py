@@ -2,78 +2,49 @@
 
 A celebrity account can receive a tenth of all follow edges. Joining edges to
 profiles on the followed id would send all of that account's edges to one
-task. Here the keys holding at least ``hot_fraction`` of the big side are
-found first (there are at most ``1 / hot_fraction`` of them, so the list is
-small by construction); their rows get a salt in ``[0, salts)`` and the
-matching rows of the other side are copied once per salt. Every other key
-joins as usual with salt 0. The output is exactly the plain join's.
+task. Every key with more rows than a task's fair share (all rows / shuffle
+partitions) is therefore split: its rows get a salt, and the matching rows of the
+other side are copied once per salt. Every other key joins as usual with salt 0.
+The output is exactly the plain join's. Spark may still broadcast either side by
+its size in bytes.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockscope.session import work_root
 
-def hot_keys(df: DataFrame, key: str, hot_fraction: float = 0.01, min_rows: int = 10_000) -> list:
-    """Keys holding at least ``hot_fraction`` of the rows (and ``min_rows``).
 
-    One pass over ``df`` counts rows per key (combined map-side); the total
-    and the hot keys are then read from those per-key counts. At most
-    ``1 / hot_fraction`` keys can qualify, so the list is small by construction.
+def hot_keys(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """``(hot_key, splits)`` for keys with more than one in ``partitions`` of the rows.
+
+    There are fewer than ``partitions`` such keys by construction. ``splits`` is how many
+    fair shares a key's rows fill. The table is checkpointed, so both sides of a join see the same one.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = counts.agg(F.sum("_n")).first()[0] or 0
-        threshold = max(min_rows, int(total * hot_fraction))
-        limit = int(1 / hot_fraction) + 1
-        rows = counts.where(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(limit).collect()
-    finally:
-        counts.unpersist()
-    return [r[0] for r in rows]
+    work_root(df.sparkSession)
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+    share = counts.agg((F.sum("_n") / F.lit(partitions)).alias("_share"))
+    hot = counts.join(F.broadcast(share), F.col("_n") > F.col("_share"))
+    return hot.select("hot_key", F.ceil(F.col("_n") / F.col("_share")).cast("int").alias("splits")).checkpoint()
 
 
 def skew_split_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: str,
-    small_key: str,
-    hot_fraction: float = 0.01,
-    salts: int | None = None,
-    min_rows: int = 10_000,
-    broadcast_rows: int = 200_000,
+    big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: DataFrame | None = None
 ) -> DataFrame:
-    """``big JOIN small ON big[big_key] = small[small_key]``, hot keys salted.
+    """``big JOIN small ON big[big_key] = small[small_key]``, hot keys split.
 
-    When ``small`` is checked to hold at most ``broadcast_rows`` rows it is
-    broadcast instead: every task then joins its own rows locally, so no key
-    of ``big`` can overload a task and no salting is needed.
+    ``hot`` is the result of ``hot_keys`` where it is known already, for instance from
+    the table that ``big`` was joined from.
     """
-    if small.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return big.join(F.broadcast(small), big[big_key] == small[small_key], "inner")
-    hot = hot_keys(big, big_key, hot_fraction, min_rows)
-    if not hot:
-        return big.join(small, big[big_key] == small[small_key], "inner")
-    spark = big.sparkSession
-    s = salts or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    is_hot_big = F.col(big_key).isin(hot)
-    salted_big = big.withColumn(
-        "_salt",
-        F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(s))).otherwise(
-            F.lit(0).cast("bigint")
-        ),
-    )
-    salted_small = small.withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0).cast("bigint"), F.lit(s - 1).cast("bigint")))
-            .otherwise(F.array(F.lit(0).cast("bigint")))
-        ),
-    ).withColumnRenamed("_salt", "_salt_s")
-    joined = salted_big.join(
-        salted_small,
-        (salted_big[big_key] == salted_small[small_key]) & (F.col("_salt") == F.col("_salt_s")),
-        "inner",
-    )
-    return joined.drop("_salt", "_salt_s")
+    if hot is None:
+        hot = hot_keys(big, big_key, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Fewer hot keys than shuffle partitions exist, so this table is small at any scale.
+    hot = F.broadcast(hot)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.coalesce(F.col("splits"), F.lit(1)))
+    salted_big = big.join(hot, big[big_key] == hot["hot_key"], "left").withColumn("_salt", salt).drop("hot_key", "splits")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("splits"), F.lit(1)) - 1))
+    salted_small = small.join(hot, small[small_key] == hot["hot_key"], "left").withColumn("_copy", copies).drop("hot_key", "splits")
+    same = (salted_big[big_key] == salted_small[small_key]) & (F.col("_salt") == F.col("_copy"))
+    return salted_big.join(salted_small, same).drop("_salt", "_copy")

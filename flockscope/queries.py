@@ -5,6 +5,8 @@ The folder holds ``profiles``, ``follows``, ``tweets``, ``members``,
 Each function reads what it needs and returns the report as a DataFrame;
 jobs that store files or tables put them in a fresh folder under the
 session's shared work folder (``spark.checkpoint.dir``) or in the catalog.
+Jobs with a ``work`` folder or a ``table`` name continue what an earlier run with
+the same one left there.
 """
 
 from __future__ import annotations
@@ -70,12 +72,6 @@ def city_reach_by_edge(spark: SparkSession, folder: str) -> DataFrame:
     return reach_tables_job(spark, users, follows)
 
 
-def city_reach_by_edge_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The by-edge report as a table job: declared, loaded, stored tables."""
-    users, follows = _t(spark, folder, "profiles", "follows")
-    return reach_tables_job(spark, users, follows)
-
-
 def reach_tables_job(spark: SparkSession, users: DataFrame, follows: DataFrame) -> DataFrame:
     """Load users (replace) and edges (append) into tables, store the joined rows and the report."""
     from pyspark.sql import functions as F
@@ -141,8 +137,8 @@ def city_reach_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Clustering family.
-def geo_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    return clusters.geo_kmeans(*_t(spark, folder, "profiles", "start_centroids"))
+def geo_kmeans(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return clusters.geo_kmeans(*_t(spark, folder, "profiles", "start_centroids"), history_path=work)
 
 
 def geo_kmeans_planar(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,8 +150,8 @@ def geo_kmeans_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.geo_kmeans_from_lines(lines)
 
 
-def centroid_history(spark: SparkSession, folder: str) -> DataFrame:
-    return clusters.centroid_history(*_t(spark, folder, "profiles", "start_centroids"))
+def centroid_history(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    return clusters.centroid_history(*_t(spark, folder, "profiles", "start_centroids"), history_path=work)
 
 
 def nearest_start_centroid(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,9 +293,9 @@ def duplicate_profile_ids(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_profile_ids(*_t(spark, folder, "profiles"))
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     (lines,) = _t(spark, folder, "raw_lines")
-    return quality.route_lines(lines, fresh_dir(spark, "line-routing"))
+    return quality.route_lines(lines, work or fresh_dir(spark, "line-routing"))
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,83 +326,79 @@ def scan_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return line_parsers.parse_centroids(*_t(spark, folder, "raw_lines"))
 
 
-def profile_table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+def profile_table_overwrite(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     (users,) = _t(spark, folder, "profiles")
-    return tables.profile_table_overwrite(spark, users, fresh_name("profiles"))
+    return tables.profile_table_overwrite(spark, users, table or fresh_name("profiles"))
 
 
-def follow_table_append(spark: SparkSession, folder: str) -> DataFrame:
+def follow_table_append(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     (lines,) = _t(spark, folder, "raw_lines")
-    name = fresh_name("follows")
+    name = table or fresh_name("follows")
     return tables.follow_table_append(spark, lines, name, f"{name}_loaded")
 
 
 # Streaming jobs, run over the whole table as it stands and then read back.
-def _stream_work(spark: SparkSession, name: str) -> str:
-    return fresh_dir(spark, name)
-
-
-def stream_in_degree(spark: SparkSession, folder: str) -> DataFrame:
+def stream_in_degree(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from flockscope.streaming import jobs
 
-    work = _stream_work(spark, "stream-in-degree")
+    work = work or fresh_dir(spark, "stream-in-degree")
     jobs.stream_in_degree(spark, f"{folder}/follows.parquet", work)
     return jobs.stream_in_degree_result(spark, work)
 
 
-def stream_tweet_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_tweet_dedup(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from flockscope.streaming import jobs
 
-    work = _stream_work(spark, "stream-tweet-dedup")
+    work = work or fresh_dir(spark, "stream-tweet-dedup")
     jobs.stream_tweet_dedup(spark, f"{folder}/tweets.parquet", work)
     schema = read_table(spark, folder, "tweets").schema
     return jobs.stream_tweet_dedup_result(spark, work, schema).select(*jobs.TWEET_COLUMNS)
 
 
-def stream_hourly_tweets(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_tweets(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from flockscope.streaming import jobs
 
-    work = _stream_work(spark, "stream-hourly-tweets")
+    work = work or fresh_dir(spark, "stream-hourly-tweets")
     jobs.stream_hourly_tweets(spark, f"{folder}/tweets.parquet", work)
     return jobs.stream_hourly_tweets_result(spark, work)
 
 
-def stream_state_max_retweets(spark: SparkSession, folder: str) -> DataFrame:
+def stream_state_max_retweets(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from flockscope.streaming import jobs
 
-    work = _stream_work(spark, "stream-state-retweets")
+    work = work or fresh_dir(spark, "stream-state-retweets")
     jobs.stream_state_max_retweets(spark, f"{folder}/tweets.parquet", read_table(spark, folder, "profiles"), work)
     return jobs.stream_state_max_retweets_result(spark, work)
 
 
-def stream_zone_profile(spark: SparkSession, folder: str) -> DataFrame:
+def stream_zone_profile(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from flockscope.streaming import jobs
 
-    work = _stream_work(spark, "stream-zone-profile")
+    work = work or fresh_dir(spark, "stream-zone-profile")
     profiles, follows = _t(spark, folder, "profiles", "follows")
     jobs.stream_zone_profile(spark, f"{folder}/tweets.parquet", profiles, follows, work)
     return jobs.stream_zone_profile_result(spark, work)
 
 
-def stream_city_reach_by_edge(spark: SparkSession, folder: str) -> DataFrame:
+def stream_city_reach_by_edge(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from flockscope.streaming import jobs
 
-    work = _stream_work(spark, "stream-city-reach")
+    work = work or fresh_dir(spark, "stream-city-reach")
     jobs.stream_city_reach_by_edge(spark, f"{folder}/follows.parquet", read_table(spark, folder, "profiles"), work)
     return jobs.stream_city_reach_by_edge_result(spark, work)
 
 
-def stream_line_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_line_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from flockscope.streaming import jobs
 
-    work = _stream_work(spark, "stream-line-ingest")
+    work = work or fresh_dir(spark, "stream-line-ingest")
     jobs.stream_line_ingest(spark, f"{folder}/raw_lines.parquet", work)
     return jobs.stream_line_ingest_result(spark, work)
 
 
-def stream_follow_city_flows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_follow_city_flows(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     from flockscope.streaming import jobs
 
-    work = _stream_work(spark, "stream-city-flows")
+    work = work or fresh_dir(spark, "stream-city-flows")
     jobs.stream_follow_city_flows(spark, f"{folder}/follows.parquet", read_table(spark, folder, "profiles"), work)
     return jobs.stream_follow_city_flows_result(spark, work)

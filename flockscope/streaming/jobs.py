@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flockscope.plans.quality import line_checks
+from flockscope.plans.quality import CHECKS, checked_lines, routed
 from flockscope.plans.zones import AVERAGED, zoned_profiles
-from flockscope.sources import lines as line_parsers
 from flockscope.streaming.runner import (
     bucketed_static,
     read_batches,
@@ -268,28 +267,13 @@ def stream_city_reach_by_edge_result(spark: SparkSession, work: str) -> DataFram
     parts = read_batches(spark, f"{work}/out", REACH_PARTS)
     return parts.groupBy("city").agg(
         F.sum("total_followers").cast("bigint").alias("total_followers"),
-        (F.sum("friends_sum").cast("double") / F.sum("friends_w").cast("double")).cast("int").alias("avg_friends"),
-        (F.sum("statuses_sum").cast("double") / F.sum("statuses_w").cast("double")).cast("int").alias("avg_statuses"),
+        F.call_function("div", F.sum("friends_sum"), F.sum("friends_w")).cast("int").alias("avg_friends"),
+        F.call_function("div", F.sum("statuses_sum"), F.sum("statuses_w")).cast("int").alias("avg_statuses"),
     )
 
 
 # Raw line ingest: each batch validates its lines, routes valid ones to typed
 # tables per source and invalid ones, with their reason, to quarantine.
-CHECKS = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("valid", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-])
-
-_TYPED = {
-    "users": line_parsers.parse_users_lenient,
-    "follows": line_parsers.parse_follows_lenient,
-    "tweets": line_parsers.parse_tweets_lenient,
-    "members": line_parsers.parse_members,
-    "centroids": line_parsers.parse_centroids,
-}
 
 
 def stream_line_ingest(spark: SparkSession, lines_path: str, work: str, files_per_batch: int | None = None) -> None:
@@ -297,18 +281,12 @@ def stream_line_ingest(spark: SparkSession, lines_path: str, work: str, files_pe
     stream = stream_table(spark, lines_path, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        checked = checked_lines(batch).persist()
         try:
-            checks = line_checks(batch)
-            write_batch(checks, f"{work}/checks", batch_id)
-            checked = spark.read.parquet(f"{work}/checks/batch={batch_id}")
-            valid = batch.join(checked.where("valid").select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
-            for source, parse in _TYPED.items():
-                write_batch(parse(valid), f"{work}/typed/{source}", batch_id)
-            bad = batch.join(checked.where("not valid"), ["file_name", "line_no", "source"], "inner")
-            write_batch(bad.select("file_name", "line_no", "source", "line", "reason"), f"{work}/quarantine", batch_id)
+            for name, rows in routed(checked).items():
+                write_batch(rows, f"{work}/{name}", batch_id)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     run_until_caught_up(stream, f"{work}/checkpoint", handle)
 
@@ -369,9 +347,9 @@ def stream_follow_city_flows(spark: SparkSession, follows_path: str, profiles: D
         edges = batch.select(
             trim_ctl(F.col("follower_id")).alias("follower_id"), trim_ctl(F.col("followee_id")).alias("followee_id")
         )
-        a = cities.select(F.col("user_id").alias("follower_id"), F.col("city").alias("follower_city"))
+        a = cities.select(F.col("user_id").alias("_follower_key"), F.col("city").alias("follower_city"))
         b = cities.select(F.col("user_id").alias("_followee_key"), F.col("city").alias("followee_city"))
-        by_follower = edges.join(a, "follower_id", "inner")
+        by_follower = skew_split_join(edges, a, "follower_id", "_follower_key").drop("_follower_key")
         both = skew_split_join(by_follower, b, "followee_id", "_followee_key")
         part = both.groupBy("follower_city", "followee_city", "follower_id").agg(F.count(F.lit(1)).alias("edges"))
         write_batch(part, f"{work}/out", batch_id)

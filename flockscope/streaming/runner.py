@@ -73,14 +73,14 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(sink)
 
 
-def bucketed_static(df: DataFrame, key: str, name: str) -> DataFrame:
+def bucketed_static(df: DataFrame, key: str, name: str, buckets: int = 256) -> DataFrame:
     """Store a job's static side as catalog table ``name``, bucketed and sorted on ``key``.
 
     Each micro-batch then joins its (small) per-key aggregate to the table
     without shuffling the table: only the batch side is redistributed to the
-    table's buckets. The table is rebuilt whenever the job starts.
+    table's buckets. The table is rebuilt whenever the job starts, with one file per
+    bucket. ``buckets`` is independent of the shuffle width, which may exceed what a table allows.
     """
     spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return spark.table(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flockscope.operators.graph import mutual_pairs
 from flockscope.operators.ranking import rank_within_groups, top_n_per_group
-from flockscope.operators.skew import skew_split_join
+from flockscope.operators.skew import hot_keys, skew_split_join
 from flockscope.operators.weighted import weighted_mean
 
 
@@ -53,9 +53,9 @@ def test_skew_split_join_equals_plain_join(spark):
     small = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("cold", "C2"), (None, "N")], "key string, label string")
     plain = big.join(small, big.k == small.key, "inner")
     cols = ["k", "x", "key", "label"]
-    for limit in (0, 100):
-        joined = skew_split_join(big, small, "k", "key", hot_fraction=0.1, salts=7, min_rows=10, broadcast_rows=limit)
-        assert sorted(joined.select(cols).collect()) == sorted(plain.select(cols).collect())
+    joined = skew_split_join(big, small, "k", "key")
+    assert sorted(joined.select(cols).collect()) == sorted(plain.select(cols).collect())
+    assert [(r.hot_key, r.splits) for r in hot_keys(big, "k", 8).collect()] == [("hot", 8)]
 
 
 def test_weighted_mean_equals_mean_over_repeated_rows(spark):

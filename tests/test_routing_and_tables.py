@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from flockscope.operators.routing import join_partitioned, split_routes
+from flockscope.operators.routing import split_routes
 from flockscope.session import fresh_name
 from flockscope.sources.schemas import FOLLOWS
 from flockscope.sources.tables import external_table, scan_table
@@ -17,13 +17,6 @@ def test_split_routes_sends_rows_to_every_matching_branch(spark):
     assert got == [(1, "odd"), (1, "small"), (5, "odd"), (5, "small")]
 
 
-def test_join_partitioned_equals_join(spark):
-    a = spark.createDataFrame([(i % 7, i) for i in range(50)], "k int, a int")
-    b = spark.createDataFrame([(i, i * 10) for i in range(5)], "k int, b int")
-    got = join_partitioned(a, b, "k", 6)
-    assert sorted(got.collect()) == sorted(a.join(b, "k").collect())
-
-
 def test_external_table_over_delimited_files(spark, tmp_path):
     folder = tmp_path / "edges"
     folder.mkdir()
