@@ -9,6 +9,7 @@ over the sequences' free space finds that sequence in a logarithmic number of st
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,36 +26,58 @@ from flockscope.llm.text_batch import groups
 #: Documents dealt to one task: a few tens of megabytes of ordinary text.
 TASK_DOCUMENTS = 20_000
 #: Characters of text packed as one group; a longer document forms a group of its own.
-GROUP_CHARS = 1 << 23
+GROUP_CHARS = 1 << 21
 #: Words whose token ids a task keeps for later documents before it starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
+_TOGETHER = 4000
+_MARKS = ".,;:!?*#&%$"
 
 
 class WordEncoder:
     """Token ids of many texts, encoding every distinct word once.
 
-    For tokenizers whose tokens never span white space.
+    For tokenizers that ignore case, and whose tokens span neither white space nor the end of a run of letters.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+
+    def _parts(self, words: list[str]) -> list[tuple[str, str]]:
+        """Each word and the marks that end it.
+
+        Marks after a letter are tokens of their own, and the case of plain letters does
+        not matter, so far fewer different strings need encoding.
+        """
+        parts = []
+        for word in words:
+            core = word.rstrip(_MARKS)
+            if core.isascii() and core.isalpha():
+                parts.append((core.lower(), word[len(core) :]))
+            elif core[-1:].isascii() and core[-1:].isalpha():
+                parts.append((core, word[len(core) :]))
+            else:
+                parts.append((word, ""))
+        return parts
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text, the same as if the tokenizer had seen it whole."""
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, distinct
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (e.ids for e in encoded), strict=True))
-
-        ids = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        table = np.fromiter(chain.from_iterable(ids), "<u4", int(sizes.sum()))
+        parts = self._parts(words.dictionary.to_pylist())
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]
+        for at in range(0, len(new), _TOGETHER):
+            some = new[at : at + _TOGETHER]
+            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+
+        ids = [self.known[core] + self.known[marks] for core, marks in parts]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table = np.frombuffer(b"".join(ids), "<u4")
         codes = words.indices.to_numpy(zero_copy_only=False)
         lengths = sizes[codes]
         ends = np.cumsum(lengths)
@@ -64,6 +87,12 @@ class WordEncoder:
         return [flat[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per worker process, so that later tasks find its words."""
+    return WordEncoder(tokenizer_json)
+
+
 def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """Bin and offset of each item, placed from the longest to the shortest into the first bin with room."""
     width = 1 << max(0, len(lengths) - 1).bit_length()
@@ -100,7 +129,7 @@ def pack(documents: DataFrame, row_id: str, text: str, tokenizer_json: str, leng
     dealt = rows.repartition(max(1, tasks)).sortWithinPartitions(F.xxhash64(F.lit(seed), "id", "text"))
 
     def packed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(content.value)
+        encoder = _encoder(content.value)
         sequence = TaskContext.get().partitionId() << 33
         for ids, texts in _document_groups(batches):
             pieces = []
