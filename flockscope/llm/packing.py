@@ -44,6 +44,10 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether each token ends a word.
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _parts(self, words: list[str]) -> list[tuple[str, str]]:
         """Each word and the marks that end it.
@@ -62,6 +66,16 @@ class WordEncoder:
                 parts.append((word, ""))
         return parts
 
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode words of plain letters as one text, which costs half as much; each has one token that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
+        if len(ends) != len(words):
+            raise ValueError("this tokenizer does not mark the ends of words")
+        data = ids.tobytes()
+        for word, start, end in zip(words, [0, *ends[:-1]], ends, strict=True):
+            self.known[word] = data[start:end]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, the same as if the tokenizer had seen it whole."""
         split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
@@ -70,8 +84,12 @@ class WordEncoder:
         if len(self.known) > KEPT_WORDS:
             self.known = {}
         new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]
-        for at in range(0, len(new), _TOGETHER):
-            some = new[at : at + _TOGETHER]
+        plain = [p for p in new if p.isascii() and p.isalpha()]
+        for at in range(0, len(plain), _TOGETHER):
+            self._learn_plain(plain[at : at + _TOGETHER])
+        other = [p for p in new if p not in self.known]
+        for at in range(0, len(other), _TOGETHER):
+            some = other[at : at + _TOGETHER]
             for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 self.known[part] = np.array(encoded.ids, "<u4").tobytes()
 
