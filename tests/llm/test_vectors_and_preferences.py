@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-import pytest
 
 from flockscope.llm import vector_dedup
 from flockscope.llm.preferences import preference_examples
@@ -69,6 +68,6 @@ def test_preference_pairs(spark):
     assert len(two.rejected_mask) == 1 and two.rejected_mask[0].end == len("<|assistant|>\né") + len("<|end|>\n") + 1
 
 
-@pytest.mark.parametrize("schema", ["pair int, chosen boolean, turn int, role string, text string"])
-def test_no_conversations(spark, schema):
-    assert preference_examples(spark.createDataFrame([], schema), "pair", "chosen", "turn", "role", "text").count() == 0
+def test_no_conversations(spark):
+    table = spark.createDataFrame([], "pair int, chosen boolean, turn int, role string, text string")
+    assert preference_examples(table, "pair", "chosen", "turn", "role", "text").count() == 0
