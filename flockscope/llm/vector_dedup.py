@@ -1,24 +1,28 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass gives every vector the signs of its projections on random directions
-and sorts the vectors by these signs, one after the other. Vectors at a small angle
-share long prefixes, so each is compared with a window of its neighbours. Verified
-pairs of all passes are united into groups. Every link between two members of a
-group is then counted, in blocks of bounded size.
+Every vector gets a sketch: the signs of its projections on random directions. Each
+pass sorts the vectors by these signs in an order of its own, one sign after the other.
+Vectors at a small angle share long prefixes in some pass, so each is compared with a
+window of its neighbours there. Only sketches travel through the passes; the pairs they
+suggest are united into loose groups, and within these every pair is compared by its
+exact cosine, in blocks of bounded size. Exact links alone make the final groups.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockscope.llm.components import connected_components
-from flockscope.operators.ranking import rank_within_groups
 from flockscope.session import fresh_dir
 
-BITS = 60  # directions a pass sorts by
+BITS = 256  # signs in a sketch
 BLOCK = 2000  # vectors that a task compares at a time
 
 
@@ -34,105 +38,143 @@ def near_duplicate_vectors(
     own. Equal vectors are compared once, however many copies there are. Other columns are ignored.
     """
     spark = vectors.sparkSession
-    path = fresh_dir(spark, "vectors")
     x = F.col("x")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = F.coalesce(finite & F.exists(x, lambda v: v != 0) & F.col("label").isNotNull(), F.lit(False))
+    usable = finite & F.exists(x, lambda v: v != 0) & F.col("label").isNotNull()
+    path = fresh_dir(spark, "vectors")
     vectors.select(
-        F.monotonically_increasing_id().alias("row"), F.col(row_id).alias("id"), F.col(vector).cast("array<double>").alias("x"), F.col(label).alias("label")
-    ).withColumn("usable", usable).write.parquet(path)
+        F.monotonically_increasing_id().alias("row"), F.col(row_id).alias("id"), F.col(vector).alias("x"), F.col(label).alias("label")
+    ).select(
+        "row", "id", "x", F.xxhash64("label", F.size("x")).alias("family"), F.xxhash64("x").alias("digest"), _sketch(seed)(F.when(usable, x)).alias("sketch")
+    ).write.parquet(path)
     rows = spark.read.parquet(path)
 
+    same = ["family", "digest", "sketch"]
+    copies = rows.where("sketch IS NOT NULL").groupBy(*same)
     path = fresh_dir(spark, "distinct-vectors")
-    same = ["label", "x"]
-    rows.where("usable").groupBy(*same).agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id")).write.parquet(path)
+    copies.agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id")).write.parquet(path)
     distinct = spark.read.parquet(path)
 
-    links = None
-    for k in range(passes):
-        found = fresh_dir(spark, f"pass-{k}")
-        _linked_neighbours(distinct, min_cosine, window, seed + k).write.parquet(found)
-        found = spark.read.parquet(found)
-        links = found if links is None else links.unionByName(found)
-    near = connected_components(links, "a", "b")
-
-    members = distinct.join(near, "node")
-    counts = _links_in_groups(members.select("node", "x", "copies", "component"), min_cosine)
-    lowest = members.groupBy("component").agg(F.min("first_id").alias("lowest"))
-    linked = near.join(lowest, "component").join(counts, "node", "left").select("node", "lowest", "others")
-    classes = distinct.join(linked, "node", "left").select(
-        *[F.col(c).alias(f"class_{c}") for c in same],
-        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("lowest", "first_id").alias("component_id"),
-    )
-    shared = classes.where("n_links > 0")
-    matched = rows["usable"] & (rows["label"] == shared["class_label"]) & (rows["x"] == shared["class_x"])
-    component = F.coalesce("component_id", "id")
-    return rows.join(shared, matched, "left").select(
-        F.col("id").alias(row_id), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
-    )
+    loose = connected_components(_neighbours(distinct, min_cosine, passes, window, seed), "a", "b")
+    members = distinct.select("node", "copies").join(loose, "node").join(rows.select(F.col("row").alias("node"), "x"), "node")
+    path = fresh_dir(spark, "vector-links")
+    _links_in_groups(members, min_cosine).write.parquet(path)
+    links = spark.read.parquet(path)
+
+    near = connected_components(links, "node", "to").join(distinct.select("node", "first_id"), "node")
+    lowest = near.groupBy("component").agg(F.min("first_id").alias("lowest"))
+    counts = links.groupBy("node").agg(F.sum("others").alias("others"))
+    classes = distinct.join(counts, "node", "left").join(near.select("node", "component").join(lowest, "component"), "node", "left")
+    shared = classes.select(
+        *same, (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("lowest", "first_id").alias("component_id")
+    ).where("n_links > 0")
+    alone = [F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id")]
+    linked = rows.where("sketch IS NOT NULL").select("id", *same).join(shared, same, "left")
+    result = linked.select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+    result = result.unionByName(rows.where("sketch IS NULL").select("id", *alone))
+    return result.select(F.col("id").alias(row_id), "n_links", "component_id", F.col("component_id").eqNullSafe(F.col("id")).alias("kept"))
 
 
 def _unit(x: pd.Series) -> np.ndarray:
     """The vectors as rows of length one; scaling first keeps tiny and huge components in range."""
-    rows = np.stack(x.to_numpy())
+    rows = np.stack(x.to_numpy()).astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def _signs(seed: int):
-    """A number whose bits, from the highest, are the signs of a vector's projections."""
+def _sketch(seed: int):
+    """The signs of a vector's projections, eight to a byte; null for a null vector."""
 
-    @F.pandas_udf("bigint")
-    def signs(x: pd.Series) -> pd.Series:
-        out = np.zeros(len(x), np.int64)
-        sizes = x.map(len).to_numpy()
-        for size in np.unique(sizes):
+    @F.pandas_udf("binary")
+    def sketch(x: pd.Series) -> pd.Series:
+        out = np.full(len(x), None, object)
+        sizes = x.map(len, na_action="ignore").fillna(0).to_numpy(np.int64)
+        for size in np.unique(sizes[sizes > 0]).tolist():
             some = np.flatnonzero(sizes == size)
-            directions = np.random.default_rng([seed, int(size)]).standard_normal((int(size), BITS))
-            out[some] = (_unit(x.iloc[some]) @ directions > 0) @ (1 << np.arange(BITS - 1, -1, -1))
+            directions = np.random.default_rng([seed, size]).standard_normal((size, BITS))
+            out[some] = [row.tobytes() for row in np.packbits(_unit(x.iloc[some]) @ directions > 0, axis=1)]
         return pd.Series(out)
 
-    return signs
+    return sketch
+
+
+def _orders(passes: int, seed: int):
+    """For each pass, a sort key made of a sketch's signs in that pass's order."""
+    rng = np.random.default_rng(seed)
+    picked = np.stack([rng.permutation(BITS)[:63] for _ in range(passes)])
 
+    @F.pandas_udf("array<bigint>")
+    def orders(sketch: pd.Series) -> pd.Series:
+        signs = np.unpackbits(np.frombuffer(b"".join(sketch), np.uint8).reshape(len(sketch), -1), axis=1)
+        weights = 1 << np.arange(62, -1, -1)
+        return pd.Series(list(np.stack([signs[:, some] @ weights for some in picked], axis=1)))
 
-def _linked_neighbours(distinct: DataFrame, min_cosine: float, window: int, seed: int) -> DataFrame:
-    """Pairs ``(a, b)`` that connect all verified pairs of one pass."""
-    keyed = distinct.select("node", "x", "label", F.size("x").alias("width"), _signs(seed)(F.col("x")).alias("signs"))
-    ranked = rank_within_groups(keyed, ["label", "width"], ["signs", "node"], "place")
-    block = F.floor((F.col("place") - 1) / BLOCK)
-    # The first rows of a block also end the window of the block before.
-    overlap = F.when(((F.col("place") - 1) % BLOCK < window) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block))
-    blocks = ranked.select("node", "x", "label", "width", "place", F.explode(overlap).alias("block"))
+    return orders
+
+
+def _neighbours(distinct: DataFrame, min_cosine: float, passes: int, window: int, seed: int) -> DataFrame:
+    """Pairs ``(a, b)`` that connect all vectors with similar sketches and at most ``window`` places apart in a pass.
+
+    Each task compares the rows of one sorted partition. The rows at its ends are compared with those of the
+    partitions beside it in a second, small step.
+    """
+    # Signs differ with a chance in proportion to the angle; five deviations more lose one pair in a million.
+    chance = math.acos(min_cosine) / math.pi
+    most = math.ceil(BITS * chance + 5 * math.sqrt(BITS * chance * (1 - chance)))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        x, nodes = _unit(rows["x"]), rows["node"].to_numpy()
-        root = list(range(len(x)))
-
-        def find(i: int) -> int:
-            while root[i] != i:
-                root[i] = root[root[i]]
-                i = root[i]
-            return i
-
-        links = []
-        for step in range(1, min(window, len(x) - 1) + 1):
-            for i in np.flatnonzero((x[:-step] * x[step:]).sum(axis=1) >= min_cosine).tolist():
-                a, b = find(i), find(i + step)
+        """Links between rows of one order, as few as connect what is similar."""
+        signs = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        group, nodes = rows[["pass", "family"]].to_numpy(), rows["node"].to_numpy()
+        root, links = np.arange(len(rows)), []
+        for step in range(1, min(window, len(rows) - 1) + 1):
+            apart = np.bitwise_count(signs[:-step] ^ signs[step:]).sum(axis=1)
+            similar = (apart <= most) & (group[:-step] == group[step:]).all(axis=1)
+            for i in np.flatnonzero(similar & (root[:-step] != root[step:])).tolist():
+                a, b = i, i + step
+                while root[a] != a:
+                    a = root[a]
+                while root[b] != b:
+                    b = root[b]
                 if a != b:
-                    root[b] = a
+                    root[max(a, b)] = min(a, b)
                     links.append((nodes[i], nodes[i + step]))
+            while (root != root[root]).any():
+                root = root[root]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return blocks.groupBy("label", "width", "block").applyInPandas(compare, "a bigint, b bigint")
+    def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Links inside a partition, and its first and last rows marked with the border they lie at."""
+        border, head, tail = TaskContext.get().partitionId(), None, None
+        for rows in batches:
+            if len(rows):
+                rows = rows if tail is None else pd.concat([tail, rows], ignore_index=True)
+                head = rows.head(window) if head is None or len(head) < window else head
+                tail = rows.tail(window)
+                yield compare(rows)
+        if tail is not None:
+            yield pd.concat([head.assign(border=border, after=True), tail.assign(border=border + 1, after=False)])
+
+    def across(rows: pd.DataFrame) -> pd.DataFrame:
+        return compare(rows.sort_values(["after", "pass", "family", "order", "node"]))
+
+    fields = "a bigint, b bigint, border int, after boolean, pass int, family bigint, order bigint, node bigint, sketch binary"
+    order = ["pass", "family", "order", "node"]
+    keyed = distinct.select("node", "family", "sketch", F.posexplode(_orders(passes, seed)(F.col("sketch"))).alias("pass", "order"))
+    path = fresh_dir(distinct.sparkSession, "neighbours")
+    complete = lambda batches: (rows.reindex(columns=[f.split()[0] for f in fields.split(", ")]) for rows in within(batches))
+    keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(complete, fields).write.parquet(path)
+    found = distinct.sparkSession.read.parquet(path)
+    borders = found.where("border IS NOT NULL").groupBy("border").applyInPandas(across, "a bigint, b bigint")
+    return found.where("border IS NULL").select("a", "b").unionByName(borders)
 
 
 def _links_in_groups(members: DataFrame, min_cosine: float) -> DataFrame:
-    """``(node, others)``: linked vectors of the same group, copies included, other than the node's own copies.
+    """``(node, to, others)``: linked vectors of the same group, copies included, other than the node's own copies.
 
-    A group larger than a block is split at random, and each pair of its parts is compared by a task
-    of its own; small groups share tasks.
+    ``to`` is a vector that links lead to; together these connect all that is linked. A group larger
+    than a block is split at random, and each pair of its parts is compared by a task of its own, so a
+    node may have several rows; small groups share tasks.
     """
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     total = sizes.agg(F.sum("members")).first()[0] or 0
@@ -141,16 +183,33 @@ def _links_in_groups(members: DataFrame, min_cosine: float) -> DataFrame:
     others = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.struct(F.least("part", k).alias("i"), F.greatest("part", k).alias("j")))
     tasks = F.pmod(F.xxhash64("component"), F.lit(-(-total // BLOCK) or 1))
     unit = F.when(parts > 1, F.col("component")).otherwise(-1 - tasks)
-    spread = sized.withColumn("unit", unit).withColumn("pair", F.explode(others)).select("*", "pair.i", "pair.j").drop("pair")
+    spread = sized.select("node", "copies", "x", "component", "part", unit.alias("unit"), F.explode(others).alias("pair")).select("*", "pair.*").drop("pair")
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         across = rows["i"].iloc[0] != rows["j"].iloc[0]
-        out = []
-        for _, group in rows.groupby("component"):
-            x, copies, part = _unit(group["x"]), group["copies"].to_numpy(), group["part"].to_numpy()
+        rows = rows.sort_values(["component", "node"])
+        node, copies, part = (rows[c].to_numpy() for c in ("node", "copies", "part"))
+        to, found = node.copy(), np.zeros(len(rows), np.int64)
+        starts = np.flatnonzero(np.diff(rows["component"].to_numpy(), prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(rows)], strict=True):
+            x = _unit(rows["x"].iloc[start:end])
             links = x @ x.T >= min_cosine
-            links &= part[:, None] != part[None, :] if across else ~np.eye(len(x), dtype=bool)
-            out.append(pd.DataFrame({"node": group["node"], "others": links @ copies}))
-        return pd.concat(out)
-
-    return spread.groupBy("unit", "i", "j").applyInPandas(count, "node bigint, others bigint").groupBy("node").agg(F.sum("others").alias("others"))
+            links &= part[start:end, None] != part[None, start:end] if across else ~np.eye(len(x), dtype=bool)
+            found[start:end] = links @ copies[start:end]
+            to[start:end] = node[start:end][_first_reached(links)]
+        return pd.DataFrame({"node": node, "to": to, "others": found})
+
+    return spread.groupBy("unit", "i", "j").applyInPandas(count, "node bigint, to bigint, others bigint")
+
+
+def _first_reached(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to, or itself."""
+    first = np.full(len(links), -1)
+    for i in range(len(links)):
+        if first[i] < 0:
+            reached = new = np.arange(len(links)) == i
+            while new.any():
+                new = links[new].any(axis=0) & ~reached
+                reached = reached | new
+            first[reached] = i
+    return first
