@@ -29,17 +29,18 @@ def report_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="flockscope", description="Run a flockscope report.")
     parser.add_argument("report", choices=report_names())
-    parser.add_argument("tables", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("tables", help="folder holding the input tables as <name>.parquet, or text files for reports on raw lines")
     parser.add_argument("output", help="folder to write the report to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     parser.add_argument("--work", help="folder of an earlier run to continue")
     parser.add_argument("--table", help="catalog table of an earlier run to replace or add to")
+    parser.add_argument("--lost-values", help="new folder for counts of values lost while reading raw lines")
     args = parser.parse_args(argv)
     report = getattr(queries, args.report)
-    kept = {name: value for name in ("work", "table") if (value := getattr(args, name))}
+    kept = {name: value for name in ("work", "table", "lost_values") if (value := getattr(args, name))}
     if unknown := kept.keys() - inspect.signature(report).parameters.keys():
-        parser.error(f"{args.report} takes no --{min(unknown)}")
+        parser.error(f"{args.report} takes no --{min(unknown).replace('_', '-')}")
 
     spark = with_scale_settings(SparkSession.builder.appName(f"flockscope-{args.report}"),
                                 args.shuffle_partitions).getOrCreate()

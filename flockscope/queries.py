@@ -1,7 +1,8 @@
 """Runnable reports: each function takes a session and a folder of Parquet tables.
 
 The folder holds ``profiles``, ``follows``, ``tweets``, ``members``,
-``start_centroids``, ``baselines`` and ``raw_lines`` as ``<name>.parquet``.
+``start_centroids``, ``baselines`` and ``raw_lines`` as ``<name>.parquet``. Reports
+on raw lines also take a folder of delimited text files (``users/``, ``follows/``, ...).
 Each function reads what it needs and returns the report as a DataFrame;
 jobs that store files or tables put them in a fresh folder under the
 session's shared work folder (``spark.checkpoint.dir``) or in the catalog.
@@ -48,8 +49,10 @@ def zone_profile_single_zone(spark: SparkSession, folder: str) -> DataFrame:
     return zones.zone_profile_single_zone(*_t(spark, folder, "profiles", "follows", "tweets"), "mountain")
 
 
-def zone_profile_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    (lines,) = _t(spark, folder, "raw_lines")
+def zone_profile_from_raw(spark: SparkSession, folder: str, lost_values: str | None = None) -> DataFrame:
+    """The zone profile of delimited files; counts of the values their readers lost go to ``lost_values``."""
+    lines = line_parsers.raw_lines(spark, folder, numbered=False)
+    line_parsers.lost_values(lines).write.parquet(lost_values or fresh_dir(spark, "lost-values"))
     return zones.zone_profile_from_lines(lines, fresh_dir(spark, "zone-profile"))
 
 
@@ -93,7 +96,7 @@ def reach_tables_job(spark: SparkSession, users: DataFrame, follows: DataFrame)
 
 
 def city_reach_by_edge_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    (lines,) = _t(spark, folder, "raw_lines")
+    lines = line_parsers.raw_lines(spark, folder, numbered=False)
     users = line_parsers.parse_users_table_style(lines)
     follows = line_parsers.parse_follows_lenient(lines, style="table")
     return reach_tables_job(spark, users, follows)
@@ -115,7 +118,7 @@ def city_reach_by_user_all_cities(spark: SparkSession, folder: str) -> DataFrame
 
 
 def city_reach_by_user_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    (lines,) = _t(spark, folder, "raw_lines")
+    lines = line_parsers.raw_lines(spark, folder, numbered=False)
     users = line_parsers.parse_users_strict(lines)
     follows = line_parsers.parse_follows_strict(lines)
     return reach.run_city_reach_by_user(spark, users, follows, fresh_dir(spark, "city-reach"))
@@ -146,7 +149,7 @@ def geo_kmeans_planar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_kmeans_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    (lines,) = _t(spark, folder, "raw_lines")
+    lines = line_parsers.raw_lines(spark, folder, numbered=False)
     return clusters.geo_kmeans_from_lines(lines)
 
 
@@ -192,7 +195,7 @@ def top_bot_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bot_ranking_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    lines, baselines = _t(spark, folder, "raw_lines", "baselines")
+    lines, baselines = line_parsers.raw_lines(spark, folder, numbered=False), read_table(spark, folder, "baselines")
     members = line_parsers.parse_members(lines)
     return bots.run_bot_ranking(spark, members, baselines, fresh_dir(spark, "bot-ranking"))
 
@@ -294,36 +297,40 @@ def duplicate_profile_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    (lines,) = _t(spark, folder, "raw_lines")
+    lines = line_parsers.raw_lines(spark, folder)
     return quality.route_lines(lines, work or fresh_dir(spark, "line-routing"))
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.load_audit(*_t(spark, folder, "raw_lines"))
+    return quality.load_audit(line_parsers.raw_lines(spark, folder, numbered=False))
 
 
-def scan_users(spark: SparkSession, folder: str) -> DataFrame:
-    return line_parsers.parse_users_lenient(*_t(spark, folder, "raw_lines"))
+def scan_users(spark: SparkSession, folder: str, lost_values: str | None = None) -> DataFrame:
+    """Typed user rows; counts of the values lost in conversion go to the new folder ``lost_values``."""
+    lines = line_parsers.raw_lines(spark, folder)
+    lost = line_parsers.lost_values(lines).where("source = 'users'")
+    lost.write.parquet(lost_values or fresh_dir(spark, "lost-values"))
+    return line_parsers.parse_users_lenient(lines)
 
 
 def scan_users_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return line_parsers.parse_users_strict(*_t(spark, folder, "raw_lines"))
+    return line_parsers.parse_users_strict(line_parsers.raw_lines(spark, folder))
 
 
 def scan_follows(spark: SparkSession, folder: str) -> DataFrame:
-    return line_parsers.parse_follows_lenient(*_t(spark, folder, "raw_lines"))
+    return line_parsers.parse_follows_lenient(line_parsers.raw_lines(spark, folder))
 
 
 def scan_tweets(spark: SparkSession, folder: str) -> DataFrame:
-    return line_parsers.parse_tweets_lenient(*_t(spark, folder, "raw_lines"))
+    return line_parsers.parse_tweets_lenient(line_parsers.raw_lines(spark, folder))
 
 
 def scan_members(spark: SparkSession, folder: str) -> DataFrame:
-    return line_parsers.parse_members(*_t(spark, folder, "raw_lines"))
+    return line_parsers.parse_members(line_parsers.raw_lines(spark, folder))
 
 
 def scan_centroids(spark: SparkSession, folder: str) -> DataFrame:
-    return line_parsers.parse_centroids(*_t(spark, folder, "raw_lines"))
+    return line_parsers.parse_centroids(line_parsers.raw_lines(spark, folder))
 
 
 def profile_table_overwrite(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -332,7 +339,7 @@ def profile_table_overwrite(spark: SparkSession, folder: str, table: str | None
 
 
 def follow_table_append(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    (lines,) = _t(spark, folder, "raw_lines")
+    lines = line_parsers.raw_lines(spark, folder, numbered=False)
     name = table or fresh_name("follows")
     return tables.follow_table_append(spark, lines, name, f"{name}_loaded")
 

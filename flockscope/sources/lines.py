@@ -16,11 +16,14 @@ code-generated stage per input split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockscope.functions.numbers import (
     is_decimal_text,
+    is_int_text,
     to_decimal_double,
     to_finite_double,
     to_int32,
@@ -40,20 +43,30 @@ from flockscope.sources.schemas import (
     USER_COUNTS,
     USER_FIELDS,
 )
+from flockscope.session import path_exists, read_table
 
 KEYS = ("file_name", "line_no")
+SOURCES = ("users", "follows", "tweets", "members", "centroids")
 
 
-def read_lines(spark: SparkSession, source: str, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, source: str, path: str, numbered: bool = True) -> DataFrame:
     """Read text files as a lines DataFrame tagged with ``source``.
 
-    Line numbers count from 0 within each file. A line's place in its file is
+    Numbering sorts all lines; without ``numbered``, ``line_no`` is null and the
+    files are only scanned. Line numbers count from 0 within each file. A line's place in its file is
     (start offset of the file block that holds it, position within that
     block), taken from the file source's metadata; the distributed rank then
     numbers each file's lines without gathering a file into one task.
     """
     from flockscope.operators.ranking import rank_within_groups
 
+    if not numbered:
+        return spark.read.text(path).select(
+            F.lit(source).alias("source"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("value").alias("line"),
+        )
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -69,6 +82,48 @@ def read_lines(spark: SparkSession, source: str, path: str) -> DataFrame:
     )
 
 
+def raw_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
+    """All raw lines under ``folder``: its ``raw_lines`` table or, where there is none, its text files.
+
+    Text files lie in one subfolder for each source, named after it; a source without
+    a subfolder has no lines.
+    """
+    if path_exists(spark, f"{folder.rstrip('/')}/raw_lines.parquet"):
+        return read_table(spark, folder, "raw_lines")
+    paths = {source: f"{folder.rstrip('/')}/{source}" for source in SOURCES}
+    found = [read_lines(spark, source, path, numbered) for source, path in paths.items() if path_exists(spark, path)]
+    if not found:
+        raise FileNotFoundError(f"{folder} holds neither raw_lines.parquet nor a folder named {', '.join(SOURCES)}")
+    return reduce(DataFrame.unionByName, found)
+
+
+def lost_values(lines: DataFrame) -> DataFrame:
+    """Values that the lenient user and tweet readers turn into null, counted per ``source`` and ``field``.
+
+    ``failed`` counts text that is no number of the field's kind, ``overflowed`` numbers outside its
+    range. Empty and missing fields hold no value to lose.
+    """
+    counts = []
+    for source, names, ints in (("users", USER_FIELDS, USER_COUNTS), ("tweets", TWEET_FIELDS, ("retweet_count",))):
+        values = []
+        for i, name in enumerate(names):
+            raw = field(F.col("_f"), i)
+            if name in ints:
+                number, value = is_int_text(raw), to_int32(raw)
+            elif name in USER_COORDS:
+                number, value = is_decimal_text(raw), to_finite_double(raw)
+            else:
+                continue
+            lost = (raw != "") & value.isNull()
+            values.append(F.struct(F.lit(name).alias("field"), (lost & ~number).alias("failed"), (lost & number).alias("overflowed")))
+        fields = of_source(lines, source).select(split_every(F.col("text")).alias("_f"))
+        per_value = fields.select(F.explode(F.array(*values)).alias("_v")).select(F.lit(source).alias("source"), "_v.*")
+        counts.append(per_value.groupBy("source", "field").agg(
+            F.count_if("failed").alias("failed"), F.count_if("overflowed").alias("overflowed")
+        ))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def of_source(lines: DataFrame, source: str) -> DataFrame:
     """The lines of one source, with one final carriage return removed as ``text``."""
     return lines.where(F.col("source") == source).select(

@@ -59,10 +59,11 @@ def stream_in_degree_result(spark: SparkSession, work: str) -> DataFrame:
     return read_batches(spark, f"{work}/out", schema).groupBy("user_id").agg(F.max("in_degree").alias("in_degree"))
 
 
-# Deduplicated tweets: Spark's state store keeps, per tweet id, its earliest
-# delivery so far, stamped with the time of the micro-batch that brought it.
-# Each batch reports the ids it touched; an id is new exactly when its
-# earliest delivery carries this batch's stamp, and only those are written.
+# Deduplicated tweets: Spark's state store keeps, per tweet id, when it was first
+# received, stamped with the time of the micro-batch that brought it. Each batch
+# reports the ids it touched; an id is new exactly when its first delivery
+# carries this batch's stamp. Only the rows of new ids are fetched from the
+# landed files and written, so the state holds no tweet text.
 TWEET_COLUMNS = (
     "user_id", "status", "original_text", "copy_text", "link", "tweet_id", "created_at", "received_at",
     "retweet_count", "favorite", "mentioned_user_id", "hashtags",
@@ -72,18 +73,25 @@ TWEET_COLUMNS = (
 def stream_tweet_dedup(spark: SparkSession, tweets_path: str, work: str, files_per_batch: int | None = None) -> None:
     """Emit each tweet once, at its first delivery; deliveries arrive in ``received_at`` order."""
     out = f"{work}/out"
-    rest = [c for c in TWEET_COLUMNS if c not in ("tweet_id", "received_at")]
     stamped = stream_table(spark, tweets_path, files_per_batch).withColumn("_batch_time", F.current_timestamp())
     earliest = stamped.groupBy("tweet_id").agg(
-        F.min(F.struct("received_at", "_batch_time", *rest)).alias("_t"),
+        F.min(F.struct("received_at", "_batch_time")).alias("_t"),
         F.max("_batch_time").alias("_now"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_t._batch_time") == F.col("_now")).select(
-            *[F.col("tweet_id") if c == "tweet_id" else F.col(f"_t.{c}").alias(c) for c in TWEET_COLUMNS]
-        )
-        write_batch(new, out, batch_id)
+        new = batch.where(F.col("_t._batch_time") == F.col("_now"))
+        new = new.select(F.col("tweet_id").alias("_id"), F.col("_t.received_at").alias("_first")).persist()
+        try:
+            since, until = new.agg(F.unix_micros(F.min("_first")), F.unix_micros(F.max("_first"))).first()
+            received = F.col("received_at")
+            # The range lets Parquet skip the files of earlier batches.
+            in_range = received.between(F.timestamp_micros(F.lit(since)), F.timestamp_micros(F.lit(until)))
+            landed = spark.read.parquet(tweets_path).select(*TWEET_COLUMNS).where(in_range | received.isNull())
+            first = F.col("tweet_id").eqNullSafe(F.col("_id")) & received.eqNullSafe(F.col("_first"))
+            write_batch(landed.join(new, first, "left_semi").dropDuplicates(["tweet_id"]), out, batch_id)
+        finally:
+            new.unpersist()
 
     run_until_caught_up(earliest, f"{work}/checkpoint", handle, output_mode="update")
 
@@ -154,22 +162,29 @@ def stream_state_max_retweets(spark: SparkSession, tweets_path: str, profiles: D
                               files_per_batch: int | None = None) -> None:
     """Track the best retweet count and distinct tweets per profile state.
 
-    Arriving tweets join the profile states (a table bucketed on the author
-    id); Spark's state keeps the best retweet count per (state, tweet id) and
-    each batch writes the pairs it updated.
+    Spark's state keeps the best retweet count per (author, tweet id). Each batch joins the
+    pairs it updated to the profile states, an author with many tweets split over several
+    tasks, and writes the result.
     """
+    from flockscope.operators.skew import skew_split_join
+
     states = bucketed_static(
-        profiles.groupBy("user_id", "state").agg(F.count(F.lit(1)).alias("_n")).drop("_n"),
-        "user_id",
+        profiles.select(F.col("user_id").alias("_author"), "state").distinct(),
+        "_author",
         _table_name(work, "static_states"),
     )
     stream = stream_table(spark, tweets_path, files_per_batch).select("user_id", "tweet_id", "retweet_count")
-    per_pair = stream.join(states, "user_id", "inner").groupBy("state", "tweet_id").agg(
-        F.max("retweet_count").alias("max_retweets")
-    )
-    run_until_caught_up(
-        per_pair, f"{work}/checkpoint", lambda df, i: write_batch(df, f"{work}/out", i), output_mode="update"
-    )
+    best = stream.groupBy("user_id", "tweet_id").agg(F.max("retweet_count").alias("max_retweets"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            joined = skew_split_join(batch, states, "user_id", "_author")
+            write_batch(joined.select("state", "tweet_id", "max_retweets"), f"{work}/out", batch_id)
+        finally:
+            batch.unpersist()
+
+    run_until_caught_up(best, f"{work}/checkpoint", handle, output_mode="update")
 
 
 def stream_state_max_retweets_result(spark: SparkSession, work: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows, data_dir, rows_of
+from flockscope import queries
 from flockscope.plans.bots import bot_ranking, write_bot_ranking
 from flockscope.plans.zones import run_zone_profile_files, zone_profile
 from flockscope.sources import lines as L
@@ -96,3 +99,32 @@ def test_read_lines_keeps_order_across_file_splits(spark, tmp_path):
         by_file.setdefault(os.path.basename(r.file_name), []).append((r.line_no, r.line))
     assert sorted(by_file["f.txt"]) == list(enumerate(lines))
     assert sorted(by_file["g.txt"]) == list(enumerate(lines[:7]))
+
+
+def test_reports_read_text_folders(spark, tmp_path):
+    """Each report on raw lines gives the same rows from text files as from the table of lines."""
+    odd, d = data_dir("odd"), str(tmp_path / "text")
+    lines = spark.read.parquet(f"{odd}/raw_lines.parquet")
+    for source in L.SOURCES:
+        _write(f"{d}/{source}/part-0.txt", [r.line for r in lines.where(F.col("source") == source).collect()])
+    spark.read.parquet(f"{odd}/baselines.parquet").write.parquet(f"{d}/baselines.parquet")
+    for report in (
+        queries.zone_profile_from_raw, queries.city_reach_by_edge_from_raw, queries.city_reach_by_user_from_raw,
+        queries.geo_kmeans_from_raw, queries.bot_ranking_from_raw,
+    ):
+        got, expected = report(spark, d), report(spark, odd)
+        assert_same_rows(rows_of(got, got.columns), rows_of(expected, got.columns))
+
+
+def test_lost_values_are_stored_beside_the_rows(spark, tmp_path):
+    # Made-up users and tweets with bad and oversized numbers.
+    _write(f"{tmp_path}/in/users/u.txt", ["1,ann,abc,3000000000,5, 2,30,troy,NY,NaN,1e999", "2,bob,1,2,3,4,30,,,,", "3"])
+    _write(f"{tmp_path}/in/tweets/t.txt", ["1,s,hi, there,,,t1,5", "1,s,hi,,,t1,2015,99999999999"])
+    assert queries.scan_users(spark, f"{tmp_path}/in", f"{tmp_path}/lost").count() == 3
+    lost = {r.field: (r.failed, r.overflowed) for r in spark.read.parquet(f"{tmp_path}/lost").collect()}
+    assert lost == {
+        "friend_count": (1, 0), "follower_count": (0, 1), "status_count": (0, 0), "favorite_count": (1, 0),
+        "longitude": (1, 0), "latitude": (0, 1),
+    }
+    tweets = L.lost_values(L.raw_lines(spark, f"{tmp_path}/in")).where("source = 'tweets'").collect()
+    assert [(r.field, r.failed, r.overflowed) for r in tweets] == [("retweet_count", 0, 1)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flockscope.operators.routing import split_routes
 from flockscope.session import fresh_name
-from flockscope.sources.schemas import FOLLOWS
+from flockscope.sources.schemas import FOLLOWS, USERS
 from flockscope.sources.tables import external_table, scan_table
 
 
@@ -20,12 +20,22 @@ def test_split_routes_sends_rows_to_every_matching_branch(spark):
 def test_external_table_over_delimited_files(spark, tmp_path):
     folder = tmp_path / "edges"
     folder.mkdir()
-    # Made-up edge file with a padded id and a missing followee.
-    (folder / "part-0.txt").write_text("1,2\n 3,4\n5\n")
+    # Made-up edge file with a padded id, a missing and an empty followee.
+    (folder / "part-0.txt").write_text("1,2\n 3,4\n5\n6,\n")
     name = fresh_name("edges")
     external_table(spark, name, FOLLOWS, str(folder))
     got = sorted(tuple(r) for r in scan_table(spark, name, "follower_id", "followee_id").collect())
-    assert got == [(" 3", "4"), ("1", "2"), ("5", None)]
+    assert got == [(" 3", "4"), ("1", "2"), ("5", None), ("6", "")]
+
+
+def test_external_table_converts_numbers(spark, tmp_path):
+    folder = tmp_path / "it's users"
+    folder.mkdir()
+    # Made-up users with a bad and an oversized count.
+    (folder / "part-0.txt").write_text('1,"ann",10,x,3000000000,,5,,NY,-75.5,NaN\r\n\n')
+    name = fresh_name("users")
+    (got,) = external_table(spark, name, USERS, str(folder)).collect()
+    assert tuple(got) == ("1", '"ann"', 10, None, None, None, "5", "", "NY", -75.5, None)
 
 
 def test_project_positional(spark):
