@@ -1,6 +1,6 @@
 """Runnable reports: each function takes a session and a folder of Parquet tables.
 
-The folder holds ``profiles``, ``follows``, ``tweets``, ``members``,
+The folder holds ``profiles``, ``follows``, ``tweets``, ``mentions``, ``members``,
 ``start_centroids``, ``baselines`` and ``raw_lines`` as ``<name>.parquet``. Reports
 on raw lines also take a folder of delimited text files (``users/``, ``follows/``, ...).
 Each function reads what it needs and returns the report as a DataFrame;
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flockscope.operators import graph, profiles as profile_ops
-from flockscope.plans import bots, clusters, graph_reports, quality, reach, tweets, zones
+from flockscope.plans import bots, clusters, graph_reports, habits, neighbourhoods, quality, reach, tweets, zones
 from flockscope.session import fresh_dir, fresh_name, read_table
 from flockscope.sources import lines as line_parsers
 from flockscope.sources import tables
@@ -262,6 +262,22 @@ def approx_top_followees(spark: SparkSession, folder: str) -> DataFrame:
     return graph_reports.approx_top_followees(*_t(spark, folder, "follows"))
 
 
+def account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbourhoods.account_influence(*_t(spark, folder, "follows"))
+
+
+def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbourhoods.follow_suggestions(*_t(spark, folder, "follows"))
+
+
+def infer_home_city(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbourhoods.infer_home_city(*_t(spark, folder, "profiles", "follows"))
+
+
+def mutual_follow_circles(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbourhoods.mutual_follow_circles(*_t(spark, folder, "follows"))
+
+
 # Tweets.
 def tweet_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return tweets.tweet_latest_version(*_t(spark, folder, "tweets"))
@@ -287,6 +303,18 @@ def approx_distinct_tweeters_by_state(spark: SparkSession, folder: str) -> DataF
     return tweets.approx_distinct_tweeters_by_state(*_t(spark, folder, "tweets", "profiles"))
 
 
+def mention_graph(spark: SparkSession, folder: str) -> DataFrame:
+    return habits.mention_graph(*_t(spark, folder, "tweets", "mentions", "follows"))
+
+
+def posting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return habits.posting_sessions(*_t(spark, folder, "tweets"))
+
+
+def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return habits.trending_hashtags(*_t(spark, folder, "tweets"))
+
+
 # Quality and loading.
 def profile_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.profile_quality_report(*_t(spark, folder, "profiles"))

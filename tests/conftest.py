@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("profiles", "follows", "tweets", "members", "start_centroids", "baselines", "raw_lines")
+TABLES = ("profiles", "follows", "tweets", "mentions", "members", "start_centroids", "baselines", "raw_lines")
 
 
 @pytest.fixture(scope="session")
