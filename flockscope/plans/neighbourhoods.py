@@ -32,8 +32,8 @@ def account_influence(follows: DataFrame, damping: float = 0.85, tolerance: floa
     The reader follows a random followed account with chance ``damping`` and otherwise, or where
     an account follows nobody, starts anew at any account. Up to a common factor, that share is
     1 plus ``damping`` times what the followers pass on, each dividing its own share among the accounts it follows.
-    Rounds of this sum start at 1 and only grow; they end when no account grows by more than
-    ``tolerance`` of its value. Dividing by the total makes the shares sum to 1.
+    Rounds of this sum start at the mean that it has where everyone follows someone, and end when no
+    account changes by more than ``tolerance`` of its value. Dividing by the total makes the shares sum to 1.
     """
     spark = follows.sparkSession
     work_root(spark)
@@ -46,14 +46,14 @@ def account_influence(follows: DataFrame, damping: float = 0.85, tolerance: floa
         edges.select(F.col("followee_id").alias("user_id"), none.alias("follows"), one.alias("followers"))
     )
     accounts = ends.groupBy("user_id").agg(F.sum("follows").alias("follows"), F.sum("followers").alias("followers"))
-    shares = accounts.select("*", F.lit(1.0).alias("share"), F.lit(1.0).alias("growth")).checkpoint()
-    while (shares.agg(F.max("growth")).first()[0] or 0.0) > tolerance:
+    shares = accounts.select("*", F.lit(1 / (1 - damping)).alias("share"), F.lit(1.0).alias("change")).checkpoint()
+    while (shares.agg(F.max("change")).first()[0] or 0.0) > tolerance:
         passed = shares.where("follows > 0").select(F.col("user_id").alias("_from"), (F.col("share") / F.col("follows")).alias("_passed"))
         received = skew_split_join(edges, passed, "follower_id", "_from", hot).groupBy(F.col("followee_id").alias("user_id"))
         new = 1 + damping * F.coalesce("_received", F.lit(0.0))
         shares = (
             shares.join(received.agg(F.sum("_passed").alias("_received")), "user_id", "left")
-            .select("user_id", "follows", "followers", new.alias("share"), ((new - F.col("share")) / new).alias("growth"))
+            .select("user_id", "follows", "followers", new.alias("share"), (F.abs(new - F.col("share")) / new).alias("change"))
             .checkpoint()
         )
     total = shares.agg(F.sum("share")).first()[0] or 1.0

@@ -12,13 +12,16 @@ the same one left there.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flockscope.operators import graph, profiles as profile_ops
-from flockscope.plans import bots, clusters, graph_reports, habits, neighbourhoods, quality, reach, tweets, zones
+from flockscope.plans import bots, clusters, graph_reports, habits, neighbourhoods, quality, reach, refresh, report_run, tweets, zones
 from flockscope.session import fresh_dir, fresh_name, read_table
 from flockscope.sources import lines as line_parsers
 from flockscope.sources import tables
+from flockscope.sources.schemas import USER_FILES
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -366,6 +369,32 @@ def profile_table_overwrite(spark: SparkSession, folder: str, table: str | None
     return tables.profile_table_overwrite(spark, users, table or fresh_name("profiles"))
 
 
+def profile_refresh(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The profiles brought up to date by the user lines; an existing ``table`` is updated in place of the ``profiles`` table."""
+    known = table is not None and spark.catalog.tableExists(table)
+    profiles = spark.table(table) if known else read_table(spark, folder, "profiles")
+    lines = line_parsers.raw_lines(spark, folder)
+    return refresh.refresh_profiles(profiles, lines, table or fresh_name("profiles"), fresh_dir(spark, "profile-refresh"))
+
+
+def users_table_in_place(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """A named table over the text files in ``users/`` where they lie; later files need no load."""
+    return tables.external_table(spark, table or fresh_name("users"), USER_FILES, f"{folder.rstrip('/')}/users")
+
+
+def report_run_log(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """All five analyses of the delimited files, stored as tables whose names start with ``table``, and their log."""
+    reports = {
+        "zone_profile": (zone_profile_from_raw, ("users", "follows", "tweets")),
+        "city_reach_by_edge": (city_reach_by_edge_from_raw, ("users", "follows")),
+        "city_reach_by_user": (city_reach_by_user_from_raw, ("users", "follows")),
+        "geo_kmeans": (geo_kmeans_from_raw, ("users", "centroids")),
+        "bot_ranking": (bot_ranking_from_raw, ("members",)),
+    }
+    bound = {name: (partial(report, spark, folder), sources) for name, (report, sources) in reports.items()}
+    return report_run.run_reports(spark, line_parsers.raw_lines(spark, folder, numbered=False), bound, table or fresh_name("reports"))
+
+
 def follow_table_append(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     lines = line_parsers.raw_lines(spark, folder, numbered=False)
     name = table or fresh_name("follows")

@@ -61,13 +61,13 @@ def read_lines(spark: SparkSession, source: str, path: str, numbered: bool = Tru
     from flockscope.operators.ranking import rank_within_groups
 
     if not numbered:
-        return spark.read.text(path).select(
+        return spark.read.text(path, lineSep="\n").select(
             F.lit(source).alias("source"),
             F.col("_metadata.file_path").alias("file_name"),
             F.lit(None).cast("bigint").alias("line_no"),
             F.col("value").alias("line"),
         )
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),

@@ -29,6 +29,8 @@ USERS = _struct(USER_FIELDS, {
     **{c: T.IntegerType() for c in USER_COUNTS},
     **{c: T.DoubleType() for c in USER_COORDS},
 })
+# User files as the table over them shows them: coordinates keep their text, the age is a number.
+USER_FILES = _struct(USER_FIELDS, {c: T.IntegerType() for c in (*USER_COUNTS, "account_age")})
 FOLLOWS = _struct(FOLLOW_FIELDS, {})
 TWEETS = _struct(TWEET_FIELDS, {"retweet_count": T.IntegerType()})
 MEMBERS = _struct(MEMBER_FIELDS, {

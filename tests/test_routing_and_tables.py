@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from flockscope import queries
 from flockscope.operators.routing import split_routes
+from flockscope.plans.report_run import run_reports
 from flockscope.session import fresh_name
 from flockscope.sources.schemas import FOLLOWS, USERS
 from flockscope.sources.tables import external_table, scan_table
@@ -38,6 +42,54 @@ def test_external_table_converts_numbers(spark, tmp_path):
     assert tuple(got) == ("1", '"ann"', 10, None, None, None, "5", "", "NY", -75.5, None)
 
 
+def test_external_table_shows_later_files_and_leaves_them(spark, tmp_path):
+    folder = tmp_path / "users"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b" 1,ann,+5,,x,3000000000,07,,NY,-75.50,NaN,more\r\n\r\n\n2,a\rb\n")  # made-up users
+    name = fresh_name("users")
+    table = queries.users_table_in_place(spark, str(tmp_path), name)
+    first = (" 1", "ann", 5, None, None, None, 7, "", "NY", "-75.50", "NaN")
+    second = ("2", "a\rb", *[None] * 9)
+    assert sorted(tuple(r) for r in table.collect()) == [first, second]
+    (folder / "b.txt").write_text("3,cy\n")
+    assert sorted(r.user_id for r in spark.table(name).collect()) == [" 1", "2", "3"]
+    spark.sql(f"DROP VIEW {name}")
+    assert sorted(p.name for p in folder.iterdir()) == ["a.txt", "b.txt"]
+
+
+def test_profile_refresh_updates_its_table_once(spark):
+    name = fresh_name("profiles")
+    once = sorted(map(str, queries.profile_refresh(spark, data_dir("odd"), name).collect()))
+    stored = sorted(map(str, spark.table(name).collect()))
+    assert sorted(map(str, queries.profile_refresh(spark, data_dir("odd"), name).collect())) == once
+    assert sorted(map(str, spark.table(name).collect())) == stored
+
+
+def test_a_stopped_run_of_reports_goes_on(spark):
+    lines = spark.createDataFrame([("users", "u", 0, "1,a,x"), ("members", "m", 0, "")], "source string, file_name string, line_no bigint, line string")
+    calls, broken = [], [True]
+
+    def report(name, rows):
+        def make():
+            calls.append(name)
+            if name == "second" and broken[0]:
+                raise RuntimeError("stopped")
+            return spark.range(rows)
+        return make
+
+    reports = {"first": (report("first", 3), ("users",)), "second": (report("second", 0), ("users", "members", "tweets"))}
+    run = fresh_name("run")
+    with pytest.raises(RuntimeError, match="stopped"):
+        run_reports(spark, lines, reports, run)
+    broken[0] = False
+    expected = [("first", 1, 1, 0, 3), ("second", 2, 1, 0, 0)]
+    assert sorted(tuple(r) for r in run_reports(spark, lines, reports, run).collect()) == expected
+    assert calls == ["first", "second", "second"]
+    # A finished run starts again and replaces its results.
+    assert sorted(tuple(r) for r in run_reports(spark, lines, reports, run).collect()) == expected
+    assert len(calls) == 5 and spark.table(f"{run}_first").count() == 3
+
+
 def test_project_positional(spark):
     from flockscope.operators.routing import project_positional
 
@@ -47,7 +99,6 @@ def test_project_positional(spark):
 
 
 def test_command_line_runs_a_report(spark, tmp_path):
-    from conftest import data_dir
     from flockscope.__main__ import main, report_names
 
     assert "zone_profile" in report_names() and "stream_in_degree" in report_names()
