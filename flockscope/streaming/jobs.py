@@ -50,7 +50,7 @@ def stream_in_degree(spark: SparkSession, follows_path: str, work: str, files_pe
     edges = stream_table(spark, follows_path, files_per_batch)
     counts = edges.groupBy(F.col("followee_id").alias("user_id")).agg(F.count(F.lit(1)).alias("in_degree"))
     run_until_caught_up(
-        counts, f"{work}/checkpoint", lambda df, i: write_batch(df, f"{work}/out", i), output_mode="update"
+        counts, f"{work}/checkpoint", lambda df, i: write_batch(df, f"{work}/out", i, {"in_degree": F.max}), output_mode="update"
     )
 
 
@@ -127,7 +127,7 @@ def stream_hourly_tweets(spark: SparkSession, tweets_path: str, work: str, files
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(F.col("window.start").alias("window_start"), "tweet_id", "max_retweets",
-                                 "last_received"), f"{work}/out", batch_id)
+                                 "last_received"), f"{work}/out", batch_id, {"max_retweets": F.max, "last_received": F.max})
 
     run_until_caught_up(per_tweet, f"{work}/checkpoint", handle, output_mode="update")
 
@@ -180,7 +180,7 @@ def stream_state_max_retweets(spark: SparkSession, tweets_path: str, profiles: D
         batch = batch.persist()
         try:
             joined = skew_split_join(batch, states, "user_id", "_author")
-            write_batch(joined.select("state", "tweet_id", "max_retweets"), f"{work}/out", batch_id)
+            write_batch(joined.select("state", "tweet_id", "max_retweets"), f"{work}/out", batch_id, {"max_retweets": F.max})
         finally:
             batch.unpersist()
 
@@ -228,7 +228,8 @@ def stream_zone_profile(spark: SparkSession, tweets_path: str, profiles: DataFra
                 F.sum(F.col(c).cast("decimal(38,0)") * w).alias(f"{c}__sum"),
                 F.sum(F.when(F.col(c).isNotNull(), w)).alias(f"{c}__w"),
             ]
-        write_batch(joined.groupBy("zone", "state").agg(*aggs), f"{work}/out", batch_id)
+        merge = {c: F.max if c == "max_retweets" else F.sum for c in ZONE_PARTS.fieldNames()[2:]}
+        write_batch(joined.groupBy("zone", "state").agg(*aggs), f"{work}/out", batch_id, merge)
 
     run_until_caught_up(stream, f"{work}/checkpoint", handle)
 
@@ -273,7 +274,7 @@ def stream_city_reach_by_edge(spark: SparkSession, follows_path: str, profiles:
             F.sum(F.col("status_count").cast("decimal(38,0)") * w).alias("statuses_sum"),
             F.sum(F.when(F.col("status_count").isNotNull(), w)).alias("statuses_w"),
         )
-        write_batch(part, f"{work}/out", batch_id)
+        write_batch(part, f"{work}/out", batch_id, {c: F.sum for c in REACH_PARTS.fieldNames()[1:]})
 
     run_until_caught_up(stream, f"{work}/checkpoint", handle)
 
@@ -367,7 +368,7 @@ def stream_follow_city_flows(spark: SparkSession, follows_path: str, profiles: D
         by_follower = skew_split_join(edges, a, "follower_id", "_follower_key").drop("_follower_key")
         both = skew_split_join(by_follower, b, "followee_id", "_followee_key")
         part = both.groupBy("follower_city", "followee_city", "follower_id").agg(F.count(F.lit(1)).alias("edges"))
-        write_batch(part, f"{work}/out", batch_id)
+        write_batch(part, f"{work}/out", batch_id, {"edges": F.sum})
 
     run_until_caught_up(stream, f"{work}/checkpoint", handle)
 

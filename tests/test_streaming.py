@@ -13,7 +13,7 @@ from flockscope.plans.quality import line_checks
 from flockscope.plans.reach import city_reach_by_edge
 from flockscope.plans.tweets import TWEET_COLUMNS
 from flockscope.plans.zones import zone_profile
-from flockscope.streaming import jobs
+from flockscope.streaming import jobs, runner
 
 
 def _land(df, folder, parts, order=None, only=None):
@@ -26,6 +26,14 @@ def _land(df, folder, parts, order=None, only=None):
         chunk.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part-{p}")
 
 
+def _forget_last_commit(work):
+    """Remove the record of the last finished batch and its checksum, so the batch runs again."""
+    commits = f"{work}/checkpoint/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    os.remove(f"{commits}/{last}")
+    os.remove(f"{commits}/.{last}.crc")
+
+
 def test_in_degree_survives_restart_and_new_files(spark, tmp_path):
     follows = spark.read.parquet(f"{data_dir('odd')}/follows.parquet")
     landing = str(tmp_path / "landing")
@@ -40,6 +48,27 @@ def test_in_degree_survives_restart_and_new_files(spark, tmp_path):
     assert_same_rows(rows_of(got, got.columns), rows_of(in_degree(follows), got.columns))
 
 
+def test_combined_batches_change_no_report(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMBINE_EVERY", 2)
+    profiles, follows, tweets = (spark.read.parquet(f"{data_dir('odd')}/{t}.parquet") for t in ("profiles", "follows", "tweets"))
+    edges, posts, work = (str(tmp_path / name) for name in ("edges", "posts", "work"))
+    _land(follows, edges, 4)
+    _land(tweets, posts, 5)
+    jobs.stream_city_reach_by_edge(spark, f"{edges}/*", profiles, f"{work}/reach", files_per_batch=1)
+    assert len(os.listdir(f"{work}/reach/out-combined")) == 2
+    # Forget the commit of the last batch, which was combined already.
+    _forget_last_commit(f"{work}/reach")
+    jobs.stream_city_reach_by_edge(spark, f"{edges}/*", profiles, f"{work}/reach", files_per_batch=1)
+    got = jobs.stream_city_reach_by_edge_result(spark, f"{work}/reach")
+    assert_same_rows(rows_of(got, got.columns), rows_of(city_reach_by_edge(profiles, follows), got.columns))
+    jobs.stream_in_degree(spark, f"{edges}/*", f"{work}/degrees", files_per_batch=1)
+    got = jobs.stream_in_degree_result(spark, f"{work}/degrees")
+    assert_same_rows(rows_of(got, got.columns), rows_of(in_degree(follows), got.columns))
+    jobs.stream_zone_profile(spark, f"{posts}/*", profiles, follows, f"{work}/zones", files_per_batch=1)
+    got = jobs.stream_zone_profile_result(spark, f"{work}/zones")
+    assert_same_rows(rows_of(got, got.columns), rows_of(zone_profile(profiles, follows, tweets), got.columns))
+
+
 def test_replayed_batch_does_not_double_count(spark, tmp_path):
     profiles = spark.read.parquet(f"{data_dir('odd')}/profiles.parquet")
     follows = spark.read.parquet(f"{data_dir('odd')}/follows.parquet")
@@ -48,8 +77,7 @@ def test_replayed_batch_does_not_double_count(spark, tmp_path):
     work = str(tmp_path / "work")
     jobs.stream_city_reach_by_edge(spark, f"{landing}/*", profiles, work, files_per_batch=1)
     # Forget the commit of the last batch, as if the job died before recording it.
-    commits = sorted(os.listdir(f"{work}/checkpoint/commits"), key=lambda n: (len(n), n))
-    os.remove(f"{work}/checkpoint/commits/{commits[-1]}")
+    _forget_last_commit(work)
     jobs.stream_city_reach_by_edge(spark, f"{landing}/*", profiles, work, files_per_batch=1)
     got = jobs.stream_city_reach_by_edge_result(spark, work)
     expected = city_reach_by_edge(profiles, follows)
