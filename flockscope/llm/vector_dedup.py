@@ -6,6 +6,12 @@ Vectors at a small angle share long prefixes in some pass, so each is compared w
 window of its neighbours there. Only sketches travel through the passes; the pairs they
 suggest are united into loose groups, and within these every pair is compared by its
 exact cosine, in blocks of bounded size. Exact links alone make the final groups.
+
+The more vectors a label has and the closer they lie, the longer the prefix that a pair
+must share to become neighbours. The first passes measure that length, and each label
+then gets as many more passes as the wanted recall takes. Where comparing all pairs of
+a label costs less than its further passes, that is done instead. The signs that sort
+are taken around the label's mean where its vectors lean to one side.
 """
 
 from __future__ import annotations
@@ -24,10 +30,14 @@ from flockscope.session import fresh_dir
 
 BITS = 256  # signs in a sketch
 BLOCK = 2000  # vectors that a task compares at a time
+KEY_BITS = 63  # signs that a pass sorts by
+SAMPLE = 1000  # vectors that a label's mean is taken from
+PASS_COST = 200  # exact comparisons of a vector that cost about as much as one pass
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, row_id: str, vector: str, label: str, min_cosine: float = 0.98, passes: int = 10, window: int = 64, seed: int = 5
+    vectors: DataFrame, row_id: str, vector: str, label: str, min_cosine: float = 0.98, passes: int = 10, window: int = 64, seed: int = 5,
+    recall: float = 0.999,
 ) -> DataFrame:
     """One row per vector: ``row_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -36,6 +46,9 @@ def near_duplicate_vectors(
     that is the vector's own. Vectors that are null, empty, zero or hold a null or non-finite
     component, and those without a label, link with nothing. Repeated rows are vectors of their
     own. Equal vectors are compared once, however many copies there are. Other columns are ignored.
+
+    ``passes`` is the least number of passes. Labels get more until a pair at ``min_cosine`` is expected
+    to be found with a chance of ``recall``; closer pairs are found more surely.
     """
     spark = vectors.sparkSession
     x = F.col("x")
@@ -55,7 +68,9 @@ def near_duplicate_vectors(
     copies.agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id")).write.parquet(path)
     distinct = spark.read.parquet(path)
 
-    loose = connected_components(_neighbours(distinct, min_cosine, passes, window, seed), "a", "b")
+    centres = _centres(distinct, rows)
+    suggested = _neighbours(_with_signs(distinct, rows, centres, seed), centres, min_cosine, passes, window, seed, recall)
+    loose = connected_components(suggested, "a", "b")
     members = distinct.select("node", "copies").join(loose, "node").join(rows.select(F.col("row").alias("node"), "x"), "node")
     path = fresh_dir(spark, "vector-links")
     _links_in_groups(members, min_cosine).write.parquet(path)
@@ -91,17 +106,57 @@ def _sketch(seed: int):
         sizes = x.map(len, na_action="ignore").fillna(0).to_numpy(np.int64)
         for size in np.unique(sizes[sizes > 0]).tolist():
             some = np.flatnonzero(sizes == size)
-            directions = np.random.default_rng([seed, size]).standard_normal((size, BITS))
-            out[some] = [row.tobytes() for row in np.packbits(_unit(x.iloc[some]) @ directions > 0, axis=1)]
+            out[some] = _signs(_unit(x.iloc[some]), seed)
         return pd.Series(out)
 
     return sketch
 
 
-def _orders(passes: int, seed: int):
-    """For each pass, a sort key made of a sketch's signs in that pass's order."""
-    rng = np.random.default_rng(seed)
-    picked = np.stack([rng.permutation(BITS)[:63] for _ in range(passes)])
+def _signs(x: np.ndarray, seed: int) -> list[bytes]:
+    size = x.shape[1]
+    directions = np.random.default_rng([seed, size]).standard_normal((size, BITS))
+    return [row.tobytes() for row in np.packbits(x @ directions > 0, axis=1)]
+
+
+def _centres(distinct: DataFrame, rows: DataFrame) -> dict[int, np.ndarray]:
+    """The mean unit vector of each of the largest labels whose vectors lean to one side.
+
+    It only makes passes more effective, so a sample of the vectors will do.
+    """
+    sizes = distinct.groupBy("family").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > SAMPLE)
+    large = sizes.orderBy(F.desc("members"), "family").limit(SAMPLE)
+    some = distinct.join(F.broadcast(large), "family").where(F.pmod(F.xxhash64("node"), F.col("members")) < SAMPLE).select("node", "family")
+
+    def mean(sample: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"family": sample["family"].iloc[:1].to_numpy(), "centre": [_unit(sample["x"]).mean(axis=0)]})
+
+    vectors = rows.select(F.col("row").alias("node"), "x").join(F.broadcast(some), "node")
+    found = vectors.groupBy("family").applyInPandas(mean, "family bigint, centre array<double>").collect()
+    return {r.family: np.array(r.centre) for r in found if np.linalg.norm(r.centre) > 0.2}
+
+
+def _with_signs(distinct: DataFrame, rows: DataFrame, centres: dict[int, np.ndarray], seed: int) -> DataFrame:
+    """``distinct`` with the ``signs`` to sort by: those around the label's centre if it has one, else the sketch."""
+    if not centres:
+        return distinct.withColumn("signs", F.col("sketch"))
+
+    @F.pandas_udf("binary")
+    def centred(x: pd.Series, family: pd.Series) -> pd.Series:
+        out = np.full(len(x), None, object)
+        for label, some in family.reset_index(drop=True).groupby(family.to_numpy()).indices.items():
+            out[some] = _signs(_unit(x.iloc[some]) - centres[label], seed)
+        return pd.Series(out)
+
+    leaning = rows.where(F.col("sketch").isNotNull() & F.col("family").isin(list(centres)))
+    signs = leaning.select(F.col("row").alias("node"), centred("x", "family").alias("signs"))
+    path = fresh_dir(distinct.sparkSession, "vector-signs")
+    distinct.join(signs, "node", "left").withColumn("signs", F.coalesce("signs", "sketch")).write.parquet(path)
+    return distinct.sparkSession.read.parquet(path)
+
+
+def _orders(first: int, passes: int, seed: int):
+    """For each of some passes, a sort key made of a vector's signs in that pass's order."""
+    picked = np.stack([np.random.default_rng([seed, k]).permutation(BITS)[:KEY_BITS] for k in range(first, first + passes)])
 
     @F.pandas_udf("array<bigint>")
     def orders(sketch: pd.Series) -> pd.Series:
@@ -112,11 +167,65 @@ def _orders(passes: int, seed: int):
     return orders
 
 
-def _neighbours(distinct: DataFrame, min_cosine: float, passes: int, window: int, seed: int) -> DataFrame:
+def _passes_needed(depths: np.ndarray, counts: np.ndarray, chance: float, recall: float) -> int:
+    """Passes that find a share ``recall`` of the pairs whose signs differ with the given chance.
+
+    ``counts`` vectors have a window that holds all others with more than ``depths`` leading signs in common.
+    """
+    differ = np.arange(BITS + 1)
+    ways = np.array([math.comb(BITS, d) for d in differ], float)
+    likely = ways * chance**differ * (1 - chance) ** (BITS - differ)
+    # A pass finds a pair if none of the differing signs is among the first ones of its order.
+    sure = lambda first: [math.comb(BITS - d, first) / math.comb(BITS, first) for d in differ.tolist()]
+    missed = 1 - np.array([sure(min(depth + 1, KEY_BITS)) for depth in depths.tolist()])
+    lost = lambda passes: counts @ (missed**passes @ likely) / counts.sum()
+    high = 1
+    while lost(high) > 1 - recall and high < 1 << 40:
+        high *= 2
+    low = high // 2
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if lost(middle) > 1 - recall else (low, middle)
+    return high
+
+
+def _neighbours(
+    distinct: DataFrame, centres: dict[int, np.ndarray], min_cosine: float, passes: int, window: int, seed: int, recall: float
+) -> DataFrame:
+    """Pairs ``(a, b)`` that connect the vectors with similar sketches, in as many passes as each label needs."""
+    spark = distinct.sparkSession
+    # Around a centre, vectors are shorter and the same distance between two of them is a wider angle.
+    half = math.sqrt((1 - min_cosine) / 2)
+    chance = lambda length: 2 * math.asin(min(1.0, half / max(length, half))) / math.pi
+    chances = {family: chance(math.sqrt(max(0.0, 1 - float(c @ c)))) for family, c in centres.items()}
+
+    def need(rows: pd.DataFrame) -> pd.DataFrame:
+        family = int(rows["family"].iloc[0])
+        needed = _passes_needed(rows["depth"].to_numpy(), rows["vectors"].to_numpy(float), chances.get(family, chance(1.0)), recall)
+        return pd.DataFrame({"family": [family], "passes": [needed]})
+
+    found = _run_passes(distinct, min_cosine, 0, passes, window, seed)
+    depths = found[1].groupBy("family", "depth").agg(F.sum("vectors").alias("vectors"))
+    needs = depths.groupBy("family").applyInPandas(need, "family bigint, passes bigint").where(F.col("passes") > passes)
+    members = distinct.groupBy("family").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("b"))
+    path = fresh_dir(spark, "passes-needed")
+    needs.join(members, "family").withColumn("whole", F.col("members") <= PASS_COST * (F.col("passes") - passes)).write.parquet(path)
+    needs = spark.read.parquet(path)
+    links = found[0].unionByName(distinct.join(F.broadcast(needs.where("whole")), "family").select(F.col("node").alias("a"), "b"))
+    most = needs.where("NOT whole").agg(F.max("passes")).first()[0] or 0
+    for first in range(passes, most, passes):
+        some = needs.where(~F.col("whole") & (F.col("passes") > first)).select("family", "passes")
+        links = links.unionByName(_run_passes(distinct.join(F.broadcast(some), "family"), min_cosine, first, passes, window, seed)[0])
+    return links
+
+
+def _run_passes(distinct: DataFrame, min_cosine: float, first: int, passes: int, window: int, seed: int) -> tuple[DataFrame, DataFrame]:
     """Pairs ``(a, b)`` that connect all vectors with similar sketches and at most ``window`` places apart in a pass.
 
     Each task compares the rows of one sorted partition. The rows at its ends are compared with those of the
-    partitions beside it in a second, small step.
+    partitions beside it in a second, small step. Also returned is how many leading signs vectors have in common
+    with the one at the end of their window, as ``(family, depth, vectors)``. Where that one is similar itself,
+    it is not counted: links lead through such a group. A column ``passes``, if there, limits a row's passes.
     """
     # Signs differ with a chance in proportion to the angle; five deviations more lose one pair in a million.
     chance = math.acos(min_cosine) / math.pi
@@ -143,6 +252,15 @@ def _neighbours(distinct: DataFrame, min_cosine: float, passes: int, window: int
                 root = root[root]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
+    def depths(rows: pd.DataFrame) -> pd.DataFrame:
+        ahead, behind = rows.iloc[:-window], rows.iloc[window:]
+        signs = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+        counted = np.bitwise_count(signs[:-window] ^ signs[window:]).sum(axis=1) > most
+        counted &= (ahead[["pass", "family"]].to_numpy() == behind[["pass", "family"]].to_numpy()).all(axis=1)
+        common = KEY_BITS - np.frexp((ahead["order"].to_numpy() ^ behind["order"].to_numpy()).astype(float))[1]
+        seen = pd.DataFrame({"family": ahead["family"].to_numpy(), "depth": common})[counted]
+        return seen.groupby(["family", "depth"]).size().reset_index(name="vectors")
+
     def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Links inside a partition, and its first and last rows marked with the border they lie at."""
         border, head, tail = TaskContext.get().partitionId(), None, None
@@ -152,21 +270,25 @@ def _neighbours(distinct: DataFrame, min_cosine: float, passes: int, window: int
                 head = rows.head(window) if head is None or len(head) < window else head
                 tail = rows.tail(window)
                 yield compare(rows)
+                if len(rows) > window:
+                    yield depths(rows)
         if tail is not None:
             yield pd.concat([head.assign(border=border, after=True), tail.assign(border=border + 1, after=False)])
 
     def across(rows: pd.DataFrame) -> pd.DataFrame:
         return compare(rows.sort_values(["after", "pass", "family", "order", "node"]))
 
-    fields = "a bigint, b bigint, border int, after boolean, pass int, family bigint, order bigint, node bigint, sketch binary"
+    fields = "a bigint, b bigint, border int, after boolean, pass int, family bigint, order bigint, node bigint, sketch binary, depth int, vectors bigint"
     order = ["pass", "family", "order", "node"]
-    keyed = distinct.select("node", "family", "sketch", F.posexplode(_orders(passes, seed)(F.col("sketch"))).alias("pass", "order"))
+    limit = F.col("passes") - first if "passes" in distinct.columns else F.lit(passes)
+    keys = F.posexplode(_orders(first, passes, seed)(F.col("signs"))).alias("pass", "order")
+    keyed = distinct.select("node", "family", "sketch", limit.alias("limit"), keys).where(F.col("pass") < F.col("limit")).drop("limit")
     path = fresh_dir(distinct.sparkSession, "neighbours")
     complete = lambda batches: (rows.reindex(columns=[f.split()[0] for f in fields.split(", ")]) for rows in within(batches))
     keyed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(complete, fields).write.parquet(path)
     found = distinct.sparkSession.read.parquet(path)
     borders = found.where("border IS NOT NULL").groupBy("border").applyInPandas(across, "a bigint, b bigint")
-    return found.where("border IS NULL").select("a", "b").unionByName(borders)
+    return found.where("a IS NOT NULL").select("a", "b").unionByName(borders), found.where("depth IS NOT NULL").select("family", "depth", "vectors")
 
 
 def _links_in_groups(members: DataFrame, min_cosine: float) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pytest
 
 from flockscope.llm import vector_dedup
 from flockscope.llm.preferences import preference_examples
@@ -40,6 +41,19 @@ def test_vector_groups_match_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in got} == {(i, degree[i], root[i], root[i] == i) for i in range(len(data))}
 
 
+@pytest.mark.parametrize(("lean", "options"), [(0.5, {"passes": 3, "window": 2}), (0.0, {"passes": 3, "window": 2})])
+def test_pairs_are_found_in_large_and_leaning_labels(spark, lean, options):
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    one = unit(np.sqrt(lean) * unit(rng.standard_normal(64)) + np.sqrt(1 - lean) * unit(rng.standard_normal((3000, 64))))
+    aside = rng.standard_normal(one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    two = 0.981 * one + np.sqrt(1 - 0.981**2) * aside
+    table = spark.createDataFrame([(i, x, 0) for i, x in enumerate(np.concatenate([one, two]).tolist())], "vec_id bigint, embedding array<double>, label int")
+    got = vector_dedup.near_duplicate_vectors(table, "vec_id", "embedding", "label", **options)
+    assert got.where("vec_id >= 3000 AND component_id = vec_id - 3000 AND n_links = 1").count() >= 0.998 * 3000
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert vector_dedup.near_duplicate_vectors(table, "vec_id", "embedding", "label", passes=1).count() == 0
