@@ -7,6 +7,8 @@ sensitive word stands close before a string of letters and digits, a Zstandard
 compressor primed with common code identifiers compresses the surrounding text
 with and without that string. Identifiers and repeated values add few bytes;
 a string that adds nearly a byte per character is new information, as keys are.
+What follows a credential closely is examined too, so that keys of many lines and
+tokens of several parts are found to their end.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE = ("password", "passwd", "passphrase", "secret", "token", "api_key", "apikey", "api key", "credential", "private key", "bearer", "access key", "auth")
 _SENSITIVE = re.compile("|".join(map(re.escape, SENSITIVE)), re.IGNORECASE | re.ASCII)
 _RUN = re.compile(r"[A-Za-z0-9+/_=~-]+")
+_JOINT = re.compile(r"\.|\r?\n|(?:\\r)?\\n")  # between the parts of a token or the lines of a key, quoted or not
+_KEY_END = re.compile(r"(?:\s|\\[nr])*-----END ")
 #: Identifiers and idioms that appear in much code; they prime the compressor.
 IDENTIFIERS = (
     "import return function const static public private class string boolean integer undefined null true false "
@@ -41,8 +45,9 @@ IDENTIFIERS = (
     "credentials_provider connection_string database_url localhost:8080 127.0.0.1 http:// https:// example.com "
     "sha256 md5 base64 utf-8 uuid4 x-api-key Content-Type application/json version 1.0.0 v1 v2 2020-01-01 0123456789"
 )
-REACH = 40  # characters between a sensitive word and the string it announces
+REACH = 40  # characters between a sensitive word, or a credential, and the string it announces
 CONTEXT = 256  # characters of surrounding text on either side
+PIECE = 6  # characters that a repeated value has in common with an earlier one
 
 
 def find_spans(text: str | None, min_length: int = 12, min_novelty: float = 0.8) -> list[tuple[str, int, int]]:
@@ -65,6 +70,8 @@ def _novel(text: str, known: list[tuple[str, int, int]], min_length: int, min_no
     compressor = _compressor()
     taken = sorted((a, b) for _, a, b in known)
     found, examined, k = [], 0, 0
+    unsure, joined = [], -1  # strings that add little but may belong to the next one, and where that would start
+    last = -REACH  # end of the last credential
     for word in _SENSITIVE.finditer(text):
         at, limit = max(word.end(), examined), word.end() + REACH
         while at < limit and (near := _RUN.search(text, at, limit)):
@@ -72,17 +79,50 @@ def _novel(text: str, known: list[tuple[str, int, int]], min_length: int, min_no
             at = examined = end
             while k < len(taken) and taken[k][1] <= start:
                 k += 1
+            if start != joined:
+                unsure = []
             candidate = text[start:end]
-            if (k < len(taken) and taken[k][0] < end) or end - start < min_length:
+            if k < len(taken) and taken[k][0] < end:
+                last, limit = end, end + REACH
                 continue
-            if not (re.search(r"[0-9]", candidate) and re.search(r"[A-Za-z]", candidate)):
-                continue
-            around = text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]
-            if _added_bytes(compressor, around, candidate) >= min_novelty * len(candidate):
-                found.append((start, end))
+            follows = start - last <= 4 or bool(unsure)
+            # The last line of a key can be short.
+            sure = follows and _KEY_END.match(text, end)
+            if not sure:
+                varied = re.search(r"[0-9]", candidate) and re.search(r"[A-Za-z]", candidate)
+                if end - start < min_length or not (varied or follows):
+                    continue
+                sure = start == last + 1 and text[last] == "."  # the next part of a token
+            if not sure and varied:
+                around = _without_others(text[max(0, start - CONTEXT) : start], candidate, min_length)
+                around += _without_others(text[end : end + CONTEXT], candidate, min_length)
+                sure = _added_bytes(compressor, around, candidate) >= min_novelty * len(candidate)
+            if sure:
+                found += [*unsure, (start, end)]
+                unsure, last, limit = [], end, end + REACH
+            elif joint := _JOINT.match(text, end):
+                unsure.append((start, end))
+                joined = joint.end()
+                limit = max(limit, joined + 1)
     return found
 
 
+def _without_others(context: str, candidate: str, min_length: int) -> str:
+    """The context without other strings like the candidate, unless they repeat a part of it.
+
+    Such strings, as the other lines of a key, would only teach the compressor their alphabet.
+    """
+    pieces = {candidate[i : i + PIECE] for i in range(len(candidate) - PIECE + 1)}
+
+    def kept(run: re.Match) -> str:
+        other = run[0]
+        if len(other) < min_length or not (re.search(r"[0-9]", other) and re.search(r"[A-Za-z]", other)):
+            return other
+        return other if any(other[i : i + PIECE] in pieces for i in range(len(other) - PIECE + 1)) else ""
+
+    return _RUN.sub(kept, context)
+
+
 def _compressor() -> zstandard.ZstdCompressor:
     primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
