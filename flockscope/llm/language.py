@@ -24,7 +24,7 @@ from flockscope.llm.text_batch import groups
 from flockscope.operators.ranking import top_n_per_group
 
 UNKNOWN = "und"
-MAX_PIECE = 4
+MAX_PIECE = 16  # the longest piece that SentencePiece learns by default
 _LETTERS = re.compile(r"[^\W\d_]+")
 _GROUP_CHARS = 1 << 24  # larger groups repeat more words
 _CHUNK = 4_000  # words whose segmentations are summed together
