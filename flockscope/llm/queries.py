@@ -14,7 +14,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockscope.llm import credentials, language, line_labels, mixing, packing, quality_score, sharding, simhash_dedup, vector_dedup
+from flockscope.llm import (
+    credentials,
+    fill_middle,
+    language,
+    line_labels,
+    minhash,
+    mixing,
+    packing,
+    phrases,
+    quality_score,
+    sharding,
+    simhash_dedup,
+    vector_dedup,
+)
+from flockscope.llm.rows import with_next
 from flockscope.session import fresh_dir, read_table
 
 
@@ -132,3 +146,51 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("found.language").alias("lang_pred"),
         F.col("found.score").alias("score"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to those of an edited copy and of the next document.
+
+    In the edited copy, the last quarter of the text gives way to the start of the next document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, folder, "documents").select("doc_id", text.alias("text"))
+    printed = documents.withColumn("print", minhash.fingerprint(F.col("text")))
+    paired = with_next(printed, "doc_id", ["text", "print"]).withColumn("n_chars", F.char_length("text"))
+    replaced = F.floor(F.col("n_chars") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - replaced), F.substring("next_text", F.lit(1), replaced))
+    described = paired.select("doc_id", "n_chars", edited.alias("edited"), "print", "next_print").withColumn("edited_print", minhash.fingerprint(F.col("edited")))
+    return described.select(
+        "doc_id",
+        F.col("n_chars").cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.lower(F.hex("print")).alias("fingerprint"),
+        F.lower(F.hex("edited_print")).alias("edited_fingerprint"),
+        minhash.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        minhash.likeness(F.col("print"), F.col("next_print")).alias("near_next"),
+    )
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents with their middle moved to the end, and whether the text can be restored, by digests."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    moved = documents.select("doc_id", fill_middle.fill_in_middle(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words are most drawn to each other."""
+    return phrases.collocations(read_table(spark, folder, "documents"), "text", "lang")
