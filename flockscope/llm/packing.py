@@ -10,12 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,88 +20,116 @@ from pyspark.sql import types as T
 
 from flockscope.llm.text_batch import groups
 
-#: Documents dealt to one task: a few tens of megabytes of ordinary text.
-TASK_DOCUMENTS = 20_000
+#: Bytes of text dealt to one task on average, where each document counts some bytes more than its text.
+TASK_BYTES, DOCUMENT_BYTES = 1 << 25, 100
+#: Documents taken from an Arrow batch at a time.
+_SLICE = 500
 #: Characters of text packed as one group; a longer document forms a group of its own.
 GROUP_CHARS = 1 << 21
-#: Words whose token ids a task keeps for later documents before it starts anew.
-KEPT_WORDS = 250_000
+#: Parts of words whose token ids a task keeps before it lets go of those that it hasn't met lately.
+KEPT_WORDS = 150_000
 _TOGETHER = 4000
-_MARKS = ".,;:!?*#&%$"
+
+_SPACE, _LETTER, _DIGIT, _MARK, _OTHER = range(5)
+_KINDS = np.full(256, _OTHER, np.uint8)
+for _kind, _characters in (
+    (_SPACE, b"\t\n\x0b\x0c\r "),
+    (_LETTER, b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (_DIGIT, b"0123456789"),
+    (_MARK, b".,;:!?*#&%$()[]{}=+-_/\\\"@~^`"),
+):
+    _KINDS[list(_characters)] = _kind
 
 
 class WordEncoder:
-    """Token ids of many texts, encoding every distinct word once.
+    """Token ids of many texts, encoding every distinct part of a word once.
 
-    For tokenizers that ignore case, and whose tokens span neither white space nor the end of a run of letters.
+    For tokenizers that ignore case, split words at least where plain letters, digits and marks meet
+    (each digit on its own), and end each part with a token marked ``</w>``.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        #: Parts met lately, and those met before them: a part that keeps occurring moves on, all others go in time.
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         #: Whether each token ends a word.
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _parts(self, words: list[str]) -> list[tuple[str, str]]:
-        """Each word and the marks that end it.
-
-        Marks after a letter are tokens of their own, and the case of plain letters does
-        not matter, so far fewer different strings need encoding.
-        """
-        parts = []
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if core.isascii() and core.isalpha():
-                parts.append((core.lower(), word[len(core) :]))
-            elif core[-1:].isascii() and core[-1:].isalpha():
-                parts.append((core, word[len(core) :]))
-            else:
-                parts.append((word, ""))
-        return parts
-
-    def _learn_plain(self, words: list[str]) -> None:
-        """Encode words of plain letters as one text, which costs half as much; each has one token that ends a word."""
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters as one text, which costs half as much; each has one token that ends a word."""
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
-        if len(ends) != len(words):
-            raise ValueError("this tokenizer does not mark the ends of words")
+        if len(ends) != len(words):  # lower-casing or composing letters gave one of them another part
+            self._learn_each(words)
+            return
         data = ids.tobytes()
         for word, start, end in zip(words, [0, *ends[:-1]], ends, strict=True):
             self.known[word] = data[start:end]
 
+    def _learn_each(self, words: list[str]) -> None:
+        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+
+    def _look_up(self, parts: list[str]) -> list[bytes]:
+        """Token ids of some distinct parts."""
+        if len(self.known) > KEPT_WORDS:
+            self.before, self.known = self.known, {}
+        new = []
+        for part in parts:
+            if part not in self.known:
+                if (ids := self.before.get(part)) is None:
+                    new.append(part)
+                else:
+                    self.known[part] = ids
+        letters = [p for p in new if p.isalpha()]
+        other = [p for p in new if not p.isalpha()]
+        for learn, some in ((self._learn_letters, letters), (self._learn_each, other)):
+            for at in range(0, len(some), _TOGETHER):
+                learn(some[at : at + _TOGETHER])
+        return [self.known[p] for p in parts]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, the same as if the tokenizer had seen it whole."""
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-        words = split.flatten().dictionary_encode()
-        parts = self._parts(words.dictionary.to_pylist())
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.known]
-        plain = [p for p in new if p.isascii() and p.isalpha()]
-        for at in range(0, len(plain), _TOGETHER):
-            self._learn_plain(plain[at : at + _TOGETHER])
-        other = [p for p in new if p not in self.known]
-        for at in range(0, len(other), _TOGETHER):
-            some = other[at : at + _TOGETHER]
-            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
-
-        ids = [self.known[core] + self.known[marks] for core, marks in parts]
+        parts, bounds = _word_parts(texts)
+        parts = parts.dictionary_encode()
+        ids = self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         table = np.frombuffer(b"".join(ids), "<u4")
-        codes = words.indices.to_numpy(zero_copy_only=False)
+        codes = parts.indices.to_numpy(zero_copy_only=False)
         lengths = sizes[codes]
         ends = np.cumsum(lengths)
         first = (np.cumsum(sizes) - sizes)[codes]
         flat = table[np.repeat(first - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
-        bounds = np.concatenate(([0], ends))[split.offsets.to_numpy()]
+        bounds = np.concatenate(([0], ends))[bounds]
         return [flat[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
+def _word_parts(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, cut between plain letters, digits and marks, and the first part of each text.
+
+    Apostrophes and the signs of special tokens are never cut off: what they mean depends on what is next to them.
+    """
+    encoded = [text.encode("utf-8", "replace") for text in texts]
+    joined = b"\n".join(encoded)
+    if b"<|" not in joined:  # special tokens are told apart by case
+        joined = joined.lower()
+    kind = _KINDS[np.frombuffer(joined, np.uint8)]
+    before = np.concatenate((np.zeros(min(1, len(kind)), np.uint8), kind[:-1]))
+    inside = kind != _SPACE
+    cut = (before == _SPACE) | ((before < _OTHER) & (kind < _OTHER) & ((kind != before) | (kind == _DIGIT)))
+    starts = np.flatnonzero(inside & cut)
+    letters = np.frombuffer(joined, np.uint8)[inside]
+    offsets = np.append((np.cumsum(inside) - 1)[starts], len(letters)).astype(np.int64)
+    parts = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    ends = np.cumsum([len(text) + 1 for text in encoded])
+    return parts, np.concatenate(([0], np.searchsorted(starts, ends)))
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder per worker process, so that later tasks find its words."""
@@ -143,44 +168,46 @@ def pack(documents: DataFrame, row_id: str, text: str, tokenizer_json: str, leng
     spark = documents.sparkSession
     content = spark.sparkContext.broadcast(tokenizer_json)
     rows = documents.select(F.col(row_id).alias("id"), F.col(text).alias("text"))
-    tasks = -(-rows.count() // TASK_DOCUMENTS)
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + DOCUMENT_BYTES).cast("bigint")
+    tasks = -(-(rows.agg(size).first()[0] or 0) // TASK_BYTES)
     dealt = rows.repartition(max(1, tasks)).sortWithinPartitions(F.xxhash64(F.lit(seed), "id", "text"))
 
-    def packed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         sequence = TaskContext.get().partitionId() << 33
         for ids, texts in _document_groups(batches):
-            pieces = []
-            for document, tokens in zip(ids, encoder.encode(texts), strict=True):
-                tokens = np.append(tokens, np.uint32(end_id)).astype("<u4")
-                for start in range(0, len(tokens), length):
-                    piece = tokens[start : start + length]
-                    pieces.append((document, start, len(piece), piece.tobytes(), len(tokens)))
-            bins, offsets = first_fit([p[2] for p in pieces], length)
-            placed = pd.DataFrame(pieces, columns=["id", "start", "length", "token_ids", "document_tokens"])
-            placed["id"] = placed["id"].astype(object)
-            yield placed.assign(sequence_id=sequence + np.array(bins, np.int64), offset=offsets)
+            tokens = [np.append(t, np.uint32(end_id)).astype("<u4") for t in encoder.encode(texts)]
+            sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+            pieces = -(-sizes // length)
+            document = np.repeat(np.arange(len(tokens)), pieces)
+            start = (np.arange(len(document)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * length
+            lengths = np.minimum(sizes[document] - start, length)
+            bins, offsets = first_fit(lengths.tolist(), length)
+            cut = zip(document.tolist(), start.tolist(), (start + lengths).tolist(), strict=True)
+            token_ids = pa.array([tokens[d][a:b].tobytes() for d, a, b in cut], pa.binary())
+            numbers = [start, lengths, token_ids, sizes[document], sequence + np.array(bins, np.int64), np.array(offsets, np.int64)]
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(document)), *map(pa.array, numbers)], names=schema.names)
             sequence += max(bins) + 1
 
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType)])
     for name in ("start", "length", "token_ids", "document_tokens", "sequence_id", "offset"):
         schema.add(name, T.BinaryType() if name == "token_ids" else T.LongType())
-    return dealt.mapInPandas(packed, schema).withColumnRenamed("id", row_id)
+    return dealt.mapInArrow(packed, schema).withColumnRenamed("id", row_id)
 
 
-def _document_groups(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[list, list[str]]]:
+def _document_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     """Ids and texts of consecutive documents, across batches, in groups of about ``GROUP_CHARS`` characters."""
     ids, texts, size = [], [], 0
     for batch in batches:
-        rows = batch["id"].astype(object).where(batch["id"].notna(), None).tolist()
-        at = 0
-        for group in groups(batch["text"], GROUP_CHARS):
-            ids += rows[at : at + len(group)]
-            texts += group
-            at += len(group)
-            size += sum(map(len, group))
-            if size >= GROUP_CHARS:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
+        for part in (batch.slice(at, _SLICE) for at in range(0, len(batch), _SLICE)):
+            at = 0
+            for group in groups(part["text"].to_pylist(), GROUP_CHARS):
+                ids.append(part["id"].slice(at, len(group)))
+                texts += group
+                at += len(group)
+                size += sum(map(len, group))
+                if size >= GROUP_CHARS:
+                    yield pa.concat_arrays(ids), texts
+                    ids, texts, size = [], [], 0
+    if texts:
+        yield pa.concat_arrays(ids), texts

@@ -29,12 +29,15 @@ from flockscope.session import fresh_dir
 
 #: Phrases in a leaf before it bursts, and in the whole trie of a task before subtrees leave it.
 LEAF_PHRASES, TRIE_PHRASES = 4096, 1_000_000
+#: Phrases that wait until they are counted together, and that leave the trie together.
+WAITING_PHRASES, RUN_PHRASES = 1_000_000, 1 << 17
 #: Different words that a task numbers before it starts anew.
 TASK_WORDS = 1_000_000
 #: The table of frequent phrases has two to this power bits: 8 MB.
 FILTER_BITS = 26
 _GROUP_CHARS = 1 << 21
 _COUNTS = "lang string, phrase string, count bigint"
+_RUNS = "lang string, prefix string, last string, counts array<int>"
 
 _random = np.random.default_rng(13)
 _PLACES = _random.integers(1 << 63, size=16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,6 +108,36 @@ class PhraseTrie:
             yield np.column_stack([np.full(len(rows), word), rows]), times
 
 
+def _together(subtrees: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small subtrees joined into runs of about ``RUN_PHRASES`` phrases."""
+    some, size = [], 0
+    for subtree in subtrees:
+        some.append(subtree)
+        size += len(subtree[1])
+        if size >= RUN_PHRASES:
+            yield tuple(map(np.concatenate, zip(*some, strict=True)))
+            some, size = [], 0
+    if some:
+        yield tuple(map(np.concatenate, zip(*some, strict=True)))
+
+
+def _run(rows: np.ndarray, times: np.ndarray, langs: pa.Array, words: pa.Array) -> pa.RecordBatch:
+    """A sorted run with one row for all phrases that differ only in their last word; a single word is its own prefix."""
+    width = rows.shape[1]
+    prefix = rows[:, : max(1, width - 1)]
+    starts = np.flatnonzero(np.concatenate(([True], (prefix[1:] != prefix[:-1]).any(axis=1))))
+    offsets = pa.array(np.append(starts, len(rows)), pa.int32())
+    spelled = pc.binary_join_element_wise(*[words.take(pa.array(column)) for column in prefix[starts].T], " ")
+    last = words.take(pa.array(rows[:, -1])) if width > 1 else pa.array([""]).take(pa.array(np.zeros(len(rows), np.int64)))
+    columns = [
+        langs.take(pa.array(rows[starts, 0])),
+        spelled,
+        pc.binary_join(pa.ListArray.from_arrays(offsets, last), "\n"),
+        pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32())),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "last", "counts"])
+
+
 class PhraseFilter:
     """A bit table of phrases; never misses one that was put in."""
 
@@ -138,6 +171,13 @@ class PhraseCounter:
     def _start(self) -> None:
         self.trie = PhraseTrie(self.width)
         self.numbers: dict[tuple[str, str], int] = {}
+        self.waiting: list[np.ndarray] = []
+        self.waiting_phrases = 0
+
+    def _flush(self) -> None:
+        if self.waiting:
+            self.trie.add(np.concatenate(self.waiting))
+            self.waiting, self.waiting_phrases = [], 0
 
     def add(self, texts: list[str], langs: list[str]) -> None:
         """Count the phrases of some texts, each within its pieces between punctuation marks and line ends."""
@@ -168,19 +208,21 @@ class PhraseCounter:
         names, spelled = list(kinds), words.dictionary.to_numpy(zero_copy_only=False).tolist()
         pairs = [(names[c % len(kinds)], spelled[c // len(kinds)]) for c in different.tolist()]
         number = np.array([self.numbers.setdefault(pair, len(self.numbers)) for pair in pairs])
-        self.trie.add(number[codes][places.reshape(-1, self.width)])
+        self.waiting.append(number.astype(np.int32)[codes][places.reshape(-1, self.width)])
+        self.waiting_phrases += len(at)
+        if self.waiting_phrases > WAITING_PHRASES:  # a trie takes many phrases at once far faster than a few
+            self._flush()
 
     def runs(self, last: bool = False) -> Iterator[pa.RecordBatch]:
         """What must leave the trie now: subtrees if it is full, and everything at the end."""
         anew = last or len(self.numbers) > TASK_WORDS
         if not anew and self.trie.size <= TRIE_PHRASES:
             return
+        self._flush()
         langs, words = (pa.array([pair[i] for pair in self.numbers], pa.string()) for i in (0, 1))
-        for rows, times in self.trie.spill(0 if anew else TRIE_PHRASES // 2):
-            for at in range(0, len(rows), 1 << 17):
-                some = rows[at : at + (1 << 17)]
-                phrase = pc.binary_join_element_wise(*[words.take(pa.array(some[:, k])) for k in range(self.width)], " ")
-                yield pa.RecordBatch.from_arrays([langs.take(pa.array(some[:, 0])), phrase, pa.array(times[at : at + (1 << 17)])], ["lang", "phrase", "count"])
+        for rows, times in _together(self.trie.spill(0 if anew else TRIE_PHRASES // 2)):
+            for at in range(0, len(rows), RUN_PHRASES):
+                yield _run(rows[at : at + RUN_PHRASES], times[at : at + RUN_PHRASES], langs, words)
         if anew:
             self._start()
 
@@ -203,11 +245,11 @@ def phrase_counts(texts: DataFrame, width: int, shorter: PhraseFilter | None = N
                     yield from counter.runs()
         yield from counter.runs(last=True)
 
-    runs = texts.select("text", "lang").mapInArrow(counted, _COUNTS)
-    # All runs of one prefix meet in one partition; two words keep a very common first word from filling one.
-    prefix = F.substring_index("phrase", " ", 2)
-    merged = runs.withColumn("prefix", prefix).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase")
-    return merged.agg(F.sum("count").alias("count")).drop("prefix")
+    runs = texts.select("text", "lang").mapInArrow(counted, _RUNS)
+    # All runs of one prefix meet in one partition. A run holds a last word once, however frequent the prefix is.
+    phrases = runs.repartition("lang", "prefix").select("lang", "prefix", F.explode(F.arrays_zip(F.split("last", "\n").alias("last"), "counts")).alias("of"))
+    merged = phrases.groupBy("lang", "prefix", F.col("of.last").alias("last")).agg(F.sum("of.counts").alias("count"))
+    return merged.select("lang", F.concat_ws(" ", "prefix", F.nullif("last", F.lit(""))).alias("phrase"), "count")
 
 
 def filter_of(phrases: DataFrame, width: int) -> PhraseFilter:
