@@ -82,6 +82,38 @@ def trending_hashtags(tweets: DataFrame, n: int = 10) -> DataFrame:
     return top.select(F.date_from_unix_date("_day").alias("day"), F.col("rank").cast("int").alias("rank"), "hashtag", "tweets", "previous_week")
 
 
+def first_tweet_after_mention(tweets: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each mention of another account, with the first tweet that account posts later, null if there is none.
+
+    An account's tweets and mentions are merged in order of time within stretches of six hours; a mention after the
+    stretch's last tweet takes the first tweet of the next stretch with any. So neither a celebrity's mentions nor an
+    automated account's tweets are ever ordered as a whole.
+    """
+    posted = _latest(tweets, "user_id", "created_at").select("tweet_id", trim_ctl(F.col("user_id")).alias("author_id"), F.unix_micros("created_at").alias("at"))
+    named = mentions.select("tweet_id", trim_ctl(F.col("mentioned_user_id")).alias("account")).distinct()
+    made = named.join(posted, "tweet_id").where("account <> '' AND account <> author_id")
+    tweet = F.struct(F.col("at").alias("next_at"), F.col("tweet_id").alias("next_id"))
+    events = made.select("account", "at", "tweet_id", F.lit(None).cast("struct<next_at:bigint,next_id:string>").alias("tweet")).unionByName(
+        posted.select(F.col("author_id").alias("account"), "at", "tweet_id", tweet.alias("tweet"))
+    )
+    events = events.withColumn("stretch", F.floor(F.col("at") / (6 * 3_600_000_000)))
+    later = Window.partitionBy("account", "stretch").orderBy(-F.col("at")).rangeBetween(Window.unboundedPreceding, -1)
+    within = events.withColumn("following", F.min("tweet").over(later)).where("tweet IS NULL")
+
+    firsts = events.groupBy("account", "stretch").agg(F.min("tweet").alias("first"))
+    onwards = Window.partitionBy("account").orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    after = firsts.select("account", "stretch", F.last("first", ignorenulls=True).over(onwards).alias("after"))
+    found = within.join(after, ["account", "stretch"]).withColumn("found", F.coalesce("following", "after"))
+    return found.select(
+        "tweet_id",
+        F.col("account").alias("mentioned_id"),
+        F.timestamp_micros("at").alias("mentioned_at"),
+        F.col("found.next_id").alias("next_tweet_id"),
+        F.timestamp_micros("found.next_at").alias("next_tweet_at"),
+        ((F.col("found.next_at") - F.col("at")) / 1e6).alias("delay_seconds"),
+    )
+
+
 # Row-by-row SQL (DuckDB dialect) stating the reports row by row.
 def _mention_graph_sql() -> str:
     from flockscope.plans.sql_parts import trim_sql
@@ -101,6 +133,23 @@ from pairs p
 """
 
 
+def _first_tweet_after_mention_sql() -> str:
+    from flockscope.plans.sql_parts import trim_sql
+
+    return f"""
+with t as (select tweet_id, {trim_sql('user_id')} as author_id, created_at from ({TWEET_LATEST_VERSION_SQL})),
+made as (
+  select distinct t.*, {trim_sql('m.mentioned_user_id')} as mentioned_id from t join mentions m on m.tweet_id = t.tweet_id),
+r as (
+  select m.tweet_id, m.mentioned_id, m.created_at as mentioned_at, n.tweet_id as next_tweet_id, n.created_at as next_tweet_at,
+         epoch_us(n.created_at) / 1e6 - epoch_us(m.created_at) / 1e6 as delay_seconds,
+         row_number() over (partition by m.tweet_id, m.mentioned_id order by n.created_at nulls last, n.tweet_id) as place
+  from made m left join t n on n.author_id = m.mentioned_id and n.created_at > m.created_at
+  where m.mentioned_id <> '' and m.mentioned_id <> m.author_id)
+select * exclude (place) from r where place = 1
+"""
+
+
 def _posting_sessions_sql() -> str:
     from flockscope.plans.sql_parts import trim_sql
 
@@ -116,6 +165,7 @@ from numbered group by user_id, session
 
 
 MENTION_GRAPH_SQL = _mention_graph_sql()
+FIRST_TWEET_AFTER_MENTION_SQL = _first_tweet_after_mention_sql()
 POSTING_SESSIONS_SQL = _posting_sessions_sql()
 TRENDING_HASHTAGS_SQL = f"""
 with tags as (

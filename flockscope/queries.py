@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flockscope.operators import graph, profiles as profile_ops
-from flockscope.plans import bots, clusters, graph_reports, habits, neighbourhoods, quality, reach, refresh, report_run, tweets, zones
+from flockscope.plans import bots, clusters, graph_reports, habits, names, nearby, neighbourhoods, network, quality, reach, refresh, report_run, tweets, zones
 from flockscope.session import fresh_dir, fresh_name, read_table
 from flockscope.sources import lines as line_parsers
 from flockscope.sources import tables
@@ -281,6 +281,30 @@ def mutual_follow_circles(spark: SparkSession, folder: str) -> DataFrame:
     return neighbourhoods.mutual_follow_circles(*_t(spark, folder, "follows"))
 
 
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return network.audience_overlap(*_t(spark, folder, "follows"))
+
+
+def follow_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    return network.follow_triangles(*_t(spark, folder, "follows"))
+
+
+def follow_core_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return network.follow_core_levels(*_t(spark, folder, "follows"))
+
+
+def reach_within_hops(spark: SparkSession, folder: str) -> DataFrame:
+    return network.reach_within_hops(*_t(spark, folder, "follows"))
+
+
+def accounts_nearby(spark: SparkSession, folder: str) -> DataFrame:
+    return nearby.accounts_nearby(*_t(spark, folder, "profiles"))
+
+
+def serial_user_names(spark: SparkSession, folder: str) -> DataFrame:
+    return names.serial_user_names(*_t(spark, folder, "profiles"))
+
+
 # Tweets.
 def tweet_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     return tweets.tweet_latest_version(*_t(spark, folder, "tweets"))
@@ -310,6 +334,10 @@ def mention_graph(spark: SparkSession, folder: str) -> DataFrame:
     return habits.mention_graph(*_t(spark, folder, "tweets", "mentions", "follows"))
 
 
+def first_tweet_after_mention(spark: SparkSession, folder: str) -> DataFrame:
+    return habits.first_tweet_after_mention(*_t(spark, folder, "tweets", "mentions"))
+
+
 def posting_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return habits.posting_sessions(*_t(spark, folder, "tweets"))
 
