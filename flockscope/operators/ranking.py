@@ -31,12 +31,16 @@ def rank_within_groups(
     orders: Sequence[Column | str],
     rank_col: str = "rank",
     num_partitions: int | None = None,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add a 1-based ``rank_col``: each row's position within its group.
 
     Rows equal in every ordering column get distinct, arbitrary ranks. The
     sorted rows are checkpointed once so that both uses below see the same
     partition contents, even if an executor is lost and work is redone.
+
+    With ``few_groups``, for at most some thousands of groups, the rows keep the partitions and
+    order they were ranked in, so that they can be written as sorted files right away.
     """
     spark = df.sparkSession
     work_root(spark)
@@ -63,7 +67,8 @@ def rank_within_groups(
         lambda a, b: a & b,
         [F.col("_pid") == F.col("_o_pid")] + [F.col(g).eqNullSafe(F.col(f"_o_{g}")) for g in groups],
     )
-    ranked = indexed.join(offsets, cond, "inner")
+    # There are at most as many offsets as partitions and groups together.
+    ranked = indexed.join(F.broadcast(offsets) if few_groups else offsets, cond, "inner")
     ranked = ranked.withColumn(rank_col, F.col("_offset") + (F.col("_row") - F.col("_first")) + 1)
     return ranked.drop("_pid", "_row", "_o_pid", "_offset", "_first", *[f"_o_{g}" for g in groups])
 

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from flockscope.functions.text import trim_ctl
 from flockscope.operators.ranking import top_n_per_group
-from flockscope.plans.tweets import TWEET_LATEST_VERSION_SQL
-
-
-def _latest(tweets: DataFrame, *columns: str) -> DataFrame:
-    """``tweet_id`` and the given columns of each tweet's latest delivery."""
-    last = tweets.groupBy("tweet_id").agg(F.max(F.struct("received_at", *columns)).alias("_t"))
-    return last.select("tweet_id", *[F.col(f"_t.{c}").alias(c) for c in columns])
+from flockscope.plans.tweets import TWEET_LATEST_VERSION_SQL, latest_delivery
 
 
 def mention_graph(tweets: DataFrame, mentions: DataFrame, follows: DataFrame) -> DataFrame:
@@ -26,7 +20,7 @@ def mention_graph(tweets: DataFrame, mentions: DataFrame, follows: DataFrame) ->
     Mentions, follow edges and mentions in the other direction meet in one grouping by pair of
     accounts, so a celebrity's edges never gather in one task.
     """
-    authors = _latest(tweets, "user_id", "created_at").select("tweet_id", trim_ctl(F.col("user_id")).alias("author_id"), "created_at")
+    authors = latest_delivery(tweets, "user_id", "created_at").select("tweet_id", trim_ctl(F.col("user_id")).alias("author_id"), "created_at")
     named = mentions.select("tweet_id", trim_ctl(F.col("mentioned_user_id")).alias("mentioned_id")).distinct()
     pair = ["author_id", "mentioned_id"]
     made = named.join(authors, "tweet_id").where("author_id <> '' and mentioned_id <> ''").groupBy(*pair).agg(
@@ -53,7 +47,7 @@ def posting_sessions(tweets: DataFrame, pause_minutes: int = 30) -> DataFrame:
     pause = pause_minutes * 60_000_000
     at = F.unix_micros("created_at")
     stretches = (
-        _latest(tweets, "user_id", "created_at")
+        latest_delivery(tweets, "user_id", "created_at")
         .groupBy(trim_ctl(F.col("user_id")).alias("user_id"), F.floor(at / F.lit(pause)).alias("_stretch"))
         .agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"), F.count(F.lit(1)).alias("_tweets"))
     )
@@ -73,7 +67,7 @@ def trending_hashtags(tweets: DataFrame, n: int = 10) -> DataFrame:
     """
     day = F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).cast("int")
     words = F.array_distinct(F.split(F.lower("hashtags"), " "))
-    tags = _latest(tweets, "hashtags", "created_at").select(day.alias("_day"), F.explode(words).alias("hashtag"))
+    tags = latest_delivery(tweets, "hashtags", "created_at").select(day.alias("_day"), F.explode(words).alias("hashtag"))
     daily = tags.where("hashtag like '#_%'").groupBy("_day", "hashtag").agg(F.count(F.lit(1)).alias("tweets"))
     week = Window.partitionBy("hashtag").orderBy("_day").rangeBetween(-7, -1)
     compared = daily.withColumn("previous_week", F.coalesce(F.sum("tweets").over(week), F.lit(0).cast("bigint")))
@@ -89,7 +83,7 @@ def first_tweet_after_mention(tweets: DataFrame, mentions: DataFrame) -> DataFra
     stretch's last tweet takes the first tweet of the next stretch with any. So neither a celebrity's mentions nor an
     automated account's tweets are ever ordered as a whole.
     """
-    posted = _latest(tweets, "user_id", "created_at").select("tweet_id", trim_ctl(F.col("user_id")).alias("author_id"), F.unix_micros("created_at").alias("at"))
+    posted = latest_delivery(tweets, "user_id", "created_at").select("tweet_id", trim_ctl(F.col("user_id")).alias("author_id"), F.unix_micros("created_at").alias("at"))
     named = mentions.select("tweet_id", trim_ctl(F.col("mentioned_user_id")).alias("account")).distinct()
     made = named.join(posted, "tweet_id").where("account <> '' AND account <> author_id")
     tweet = F.struct(F.col("at").alias("next_at"), F.col("tweet_id").alias("next_id"))

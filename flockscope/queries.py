@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockscope.operators import graph, profiles as profile_ops
 from flockscope.plans import bots, clusters, graph_reports, habits, names, nearby, neighbourhoods, network, quality, reach, refresh, report_run, tweets, zones
-from flockscope.session import fresh_dir, fresh_name, read_table
+from flockscope.session import fresh_dir, fresh_name, path_exists, read_table
 from flockscope.sources import lines as line_parsers
 from flockscope.sources import tables
-from flockscope.sources.schemas import USER_FILES
+from flockscope.sources.schemas import FOLLOWS, USER_FILES, USERS
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -29,23 +29,23 @@ def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 # Zone profile family.
-def _with_zone_folders(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
-    """Write the report's per-zone folders under a fresh work folder and return the report."""
-    from pyspark import StorageLevel
+def _with_zone_folders(spark: SparkSession, report: DataFrame, table: str) -> DataFrame:
+    """Store the report, and one folder per zone in the place of ``table``, which replace those of an earlier run."""
+    path = fresh_dir(spark, "zone-profile")
+    report.write.parquet(path)
+    stored = spark.read.parquet(path)
+    zones.write_zone_profile(stored, table=table)
+    return stored
 
-    report = report.persist(StorageLevel.MEMORY_AND_DISK)
-    zones.write_zone_profile(report, fresh_dir(spark, name))
-    return report
 
-
-def zone_profile(spark: SparkSession, folder: str) -> DataFrame:
+def zone_profile(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     report = zones.zone_profile(*_t(spark, folder, "profiles", "follows", "tweets"))
-    return _with_zone_folders(spark, report, "zone-profile")
+    return _with_zone_folders(spark, report, table or fresh_name("zone_profile"))
 
 
-def zone_profile_strict(spark: SparkSession, folder: str) -> DataFrame:
+def zone_profile_strict(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     report = zones.zone_profile_strict(*_t(spark, folder, "profiles", "follows", "tweets"))
-    return _with_zone_folders(spark, report, "zone-profile-strict")
+    return _with_zone_folders(spark, report, table or fresh_name("zone_profile_strict"))
 
 
 def zone_profile_single_zone(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,43 +72,41 @@ def zone_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # City reach family.
-def city_reach_by_edge(spark: SparkSession, folder: str) -> DataFrame:
-    """The by-edge report as its table job: user table replaced, edges appended, results stored."""
+def city_reach_by_edge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The by-edge report as its table job; all its tables' names start with ``table``."""
     users, follows = _t(spark, folder, "profiles", "follows")
-    return reach_tables_job(spark, users, follows)
-
+    return reach_tables_job(spark, users, follows, table or fresh_name("reach"))
 
-def reach_tables_job(spark: SparkSession, users: DataFrame, follows: DataFrame) -> DataFrame:
-    """Load users (replace) and edges (append) into tables, store the joined rows and the report."""
-    from pyspark.sql import functions as F
 
-    from flockscope.sources.schemas import FOLLOWS, USERS
+def reach_tables_job(spark: SparkSession, users: DataFrame, follows: DataFrame, name: str) -> DataFrame:
+    """Load users (replace) and edges (append) into tables, store the joined rows and the report.
 
-    prefix = fresh_name("reach")
-    tables.declare_table(spark, f"{prefix}_users", USERS)
-    u = tables.load_overwrite(users.select(*USERS.fieldNames()), f"{prefix}_users")
-    tables.declare_table(spark, f"{prefix}_follows", FOLLOWS)
-    f = tables.load_append(follows.select(*FOLLOWS.fieldNames()), f"{prefix}_follows")
-    tables.store_as_table(reach.followee_edge_rows(u, f), f"{prefix}_edge_rows")
-    report = reach.city_reach_by_edge(u, f)
-    tables.declare_table(spark, f"{prefix}_city_reach", report.schema)
-    return tables.load_overwrite(
-        report.select("city", "total_followers", F.col("avg_friends"), F.col("avg_statuses")),
-        f"{prefix}_city_reach",
-    )
+    A later run under the same name adds its edges to those loaded before.
+    """
+    tables.declare_table(spark, f"{name}_users", USERS)
+    u = tables.load_overwrite(users.select(*USERS.fieldNames()), f"{name}_users")
+    tables.declare_table(spark, f"{name}_follows", FOLLOWS)
+    f = tables.load_append(follows.select(*FOLLOWS.fieldNames()), f"{name}_follows")
+    tables.store_as_table(reach.followee_edge_rows(u, f), f"{name}_edge_rows")
+    report = reach.city_reach_by_edge(u, f).select("city", "total_followers", "avg_friends", "avg_statuses")
+    tables.declare_table(spark, f"{name}_city_reach", report.schema)
+    return tables.load_overwrite(report, f"{name}_city_reach")
 
 
-def city_reach_by_edge_from_raw(spark: SparkSession, folder: str) -> DataFrame:
-    lines = line_parsers.raw_lines(spark, folder, numbered=False)
-    users = line_parsers.parse_users_table_style(lines)
-    follows = line_parsers.parse_follows_lenient(lines, style="table")
-    return reach_tables_job(spark, users, follows)
+def city_reach_by_edge_from_raw(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """The by-edge report of delimited files; text files are read through tables declared over them where they lie."""
+    name, place = table or fresh_name("reach"), folder.rstrip("/")
+    if path_exists(spark, f"{place}/raw_lines.parquet"):
+        lines = read_table(spark, folder, "raw_lines")
+        return reach_tables_job(spark, line_parsers.parse_users_table_style(lines), line_parsers.parse_follows_lenient(lines, style="table"), name)
+    users = tables.external_table(spark, f"{name}_user_files", USERS, f"{place}/users")
+    follows = tables.external_table(spark, f"{name}_edge_files", FOLLOWS, f"{place}/follows")
+    return reach_tables_job(spark, users, follows, name)
 
 
-def followee_edge_rows(spark: SparkSession, folder: str) -> DataFrame:
-    users, follows = _t(spark, folder, "profiles", "follows")
-    rows = reach.followee_edge_rows(users, follows)
-    return tables.store_as_table(rows, fresh_name("followee_edge_rows"), fmt="csv")
+def followee_edge_rows(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    rows = reach.followee_edge_rows(*_t(spark, folder, "profiles", "follows"))
+    return tables.store_as_table(rows, table or fresh_name("followee_edge_rows"), fmt="csv")
 
 
 def city_reach_by_user(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,9 +163,10 @@ def nearest_start_centroid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, folder: str) -> DataFrame:
-    members = clusters.cluster_members(*_t(spark, folder, "profiles", "start_centroids"))
     path = fresh_dir(spark, "members")
-    clusters.write_members(members, path)
+    clusters.cluster_members(*_t(spark, folder, "profiles", "start_centroids")).write.parquet(f"{path}/labelled")
+    members = spark.read.parquet(f"{path}/labelled")
+    clusters.write_members(members, f"{path}/lines")
     return members
 
 

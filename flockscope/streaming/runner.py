@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flockscope.session import fresh_dir
+
 #: Batches between two combined folders.
 COMBINE_EVERY = 50
 
@@ -109,14 +111,22 @@ def read_batches(spark: SparkSession, sink: str, schema: T.StructType, before: i
     return combined.unionByName(batches.where(F.col("batch") > last))
 
 
-def bucketed_static(df: DataFrame, key: str, name: str, buckets: int = 256) -> DataFrame:
+#: Rows of a static side in one bucket, and the most buckets that Spark allows a table.
+BUCKET_ROWS, MOST_BUCKETS = 1_000_000, 100_000
+
+
+def bucketed_static(df: DataFrame, key: str, name: str) -> DataFrame:
     """Store a job's static side as catalog table ``name``, bucketed and sorted on ``key``.
 
     Each micro-batch then joins its (small) per-key aggregate to the table
     without shuffling the table: only the batch side is redistributed to the
     table's buckets. The table is rebuilt whenever the job starts, with one file per
-    bucket. ``buckets`` is independent of the shuffle width, which may exceed what a table allows.
+    bucket. Its number of buckets follows from its rows, and is at least the number of tasks that can run at once.
     """
     spark = df.sparkSession
+    path = fresh_dir(spark, "static-side")
+    df.write.parquet(path)
+    df = spark.read.parquet(path)
+    buckets = min(MOST_BUCKETS, max(spark.sparkContext.defaultParallelism, -(-df.count() // BUCKET_ROWS)))
     df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name)
     return spark.table(name)

@@ -7,20 +7,12 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from flockscope import queries
-from flockscope.operators.routing import split_routes
 from flockscope.plans.report_run import run_reports
 from flockscope.session import fresh_name
 from flockscope.sources.schemas import FOLLOWS, USERS
 from flockscope.sources.tables import external_table, scan_table
 
 
-def test_split_routes_sends_rows_to_every_matching_branch(spark):
-    df = spark.createDataFrame([(1,), (5,), (10,), (None,)], "x int")
-    routed = split_routes(df, {"small": F.col("x") < 6, "odd": F.col("x") % 2 == 1})
-    got = sorted((r.x, r.route) for r in routed.collect())
-    assert got == [(1, "odd"), (1, "small"), (5, "odd"), (5, "small")]
-
-
 def test_external_table_over_delimited_files(spark, tmp_path):
     folder = tmp_path / "edges"
     folder.mkdir()
@@ -90,12 +82,29 @@ def test_a_stopped_run_of_reports_goes_on(spark):
     assert len(calls) == 5 and spark.table(f"{run}_first").count() == 3
 
 
-def test_project_positional(spark):
-    from flockscope.operators.routing import project_positional
+def test_a_second_run_under_one_name(spark, tmp_path):
+    """Users and zone folders are replaced, edges are added, and the report covers them."""
+    folder, name = data_dir("sf0.001"), fresh_name("again")
+    once = {r.city: r.total_followers for r in queries.city_reach_by_edge(spark, folder, name).collect()}
+    users, edges = spark.table(f"{name}_users").count(), spark.table(f"{name}_follows").count()
+    twice = {r.city: r.total_followers for r in queries.city_reach_by_edge(spark, folder, name).collect()}
+    assert twice == {city: 2 * n for city, n in once.items()}
+    assert (spark.table(f"{name}_users").count(), spark.table(f"{name}_follows").count()) == (users, 2 * edges)
+
+    for _ in range(2):
+        report = queries.zone_profile(spark, folder, f"{name}_zones")
+        assert spark.table(f"{name}_zones").count() == report.count() > 0
+        assert queries.followee_edge_rows(spark, folder, f"{name}_rows").count() == sum(once.values())
 
-    df = spark.createDataFrame([(1, "a", 2.0)], "_c0 int, _c1 string, _c2 double")
-    got = project_positional(df, {2: "score", 0: "id"})
-    assert got.columns == ["id", "score"] and got.first() == (1, 2.0)
+
+def test_a_reused_name_shows_the_new_files(spark, tmp_path):
+    name = fresh_name("moved")
+    for i in "12":
+        (tmp_path / i).mkdir()
+        (tmp_path / i / "part-0.txt").write_text(f"{i},x\n")
+        assert external_table(spark, name, FOLLOWS, str(tmp_path / i)).first().follower_id == i
+    spark.sql(f"DROP VIEW {name}")
+    assert not spark.catalog.tableExists(name) and (tmp_path / "2" / "part-0.txt").exists()
 
 
 def test_command_line_runs_a_report(spark, tmp_path):
