@@ -13,7 +13,14 @@ tokens of several parts are found to their end.
 
 from __future__ import annotations
 
+import builtins
+import http.client
+import keyword
+import os
 import re
+import string
+import sys
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -36,8 +43,11 @@ _SENSITIVE = re.compile("|".join(map(re.escape, SENSITIVE)), re.IGNORECASE | re.
 _RUN = re.compile(r"[A-Za-z0-9+/_=~-]+")
 _JOINT = re.compile(r"\.|\r?\n|(?:\\r)?\\n")  # between the parts of a token or the lines of a key, quoted or not
 _KEY_END = re.compile(r"(?:\s|\\[nr])*-----END ")
-#: Identifiers and idioms that appear in much code; they prime the compressor.
-IDENTIFIERS = (
+#: Identifiers that appear in much code prime the compressor: Python's own names, then idioms of configuration files.
+IDENTIFIERS = " ".join(
+    sorted({*keyword.kwlist, *sys.stdlib_module_names, *(name for module in (builtins, os, string, http.client) for name in dir(module))})
+) + (
+    " "
     "import return function const static public private class string boolean integer undefined null true false "
     "self this args kwargs config settings environment process.env os.environ getenv session request response "
     "username user_id client_id client_secret access_token refresh_token id_token token_type expires_in api_key "
@@ -92,11 +102,12 @@ def _novel(text: str, known: list[tuple[str, int, int]], min_length: int, min_no
                 varied = re.search(r"[0-9]", candidate) and re.search(r"[A-Za-z]", candidate)
                 if end - start < min_length or not (varied or follows):
                     continue
-                sure = start == last + 1 and text[last] == "."  # the next part of a token
             if not sure and varied:
                 around = _without_others(text[max(0, start - CONTEXT) : start], candidate, min_length)
                 around += _without_others(text[end : end + CONTEXT], candidate, min_length)
-                sure = _added_bytes(compressor, around, candidate) >= min_novelty * len(candidate)
+                # The next part of a token only has to add the bits that its letters and digits hold.
+                bar = 0.75 * min_novelty if start == last + 1 and text[last] == "." else min_novelty
+                sure = _added_bytes(compressor, around, candidate) >= bar * len(candidate)
             if sure:
                 found += [*unsure, (start, end)]
                 unsure, last, limit = [], end, end + REACH
@@ -108,14 +119,16 @@ def _novel(text: str, known: list[tuple[str, int, int]], min_length: int, min_no
 
 
 def _without_others(context: str, candidate: str, min_length: int) -> str:
-    """The context without other strings like the candidate, unless they repeat a part of it.
+    """The context without the candidate's own copies, and without strings like it unless they repeat a part of it.
 
-    Such strings, as the other lines of a key, would only teach the compressor their alphabet.
+    A key that stands twice is no less a key. Other such strings, as the other lines of a key, would only teach the compressor their alphabet.
     """
     pieces = {candidate[i : i + PIECE] for i in range(len(candidate) - PIECE + 1)}
 
     def kept(run: re.Match) -> str:
         other = run[0]
+        if other == candidate:
+            return ""
         if len(other) < min_length or not (re.search(r"[0-9]", other) and re.search(r"[A-Za-z]", other)):
             return other
         return other if any(other[i : i + PIECE] in pieces for i in range(len(other) - PIECE + 1)) else ""
@@ -123,6 +136,7 @@ def _without_others(context: str, candidate: str, min_length: int) -> str:
     return _RUN.sub(kept, context)
 
 
+@lru_cache(maxsize=1)
 def _compressor() -> zstandard.ZstdCompressor:
     primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)

@@ -9,7 +9,6 @@ score adds the logarithms of its words' likelihoods.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +25,9 @@ from flockscope.operators.ranking import top_n_per_group
 
 UNKNOWN = "und"
 MAX_PIECE = 16  # the longest piece that SentencePiece learns by default
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _GROUP_CHARS = 1 << 24  # larger groups repeat more words
-_CHUNK = 4_000  # words whose segmentations are summed together
+_CHUNK, _CHUNK_LETTERS = 4_000, 100_000  # words whose segmentations are summed together, and their letters
 
 
 def vocabulary_pieces(model_file: str) -> list[str]:
@@ -98,9 +98,15 @@ class LanguageModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each lower-case word in each language."""
         scores = np.zeros((len(words), len(self.languages)))
-        order = np.argsort([len(w) for w in words], kind="stable")
-        for at in range(0, len(order), _CHUNK):
+        lengths = np.array([len(w) for w in words])
+        order = np.argsort(lengths, kind="stable")
+        at = 0
+        while at < len(order):
             some = order[at : at + _CHUNK]
+            # All words of a chunk take as much room as its longest.
+            fits = lengths[some] * np.arange(1, len(some) + 1) <= _CHUNK_LETTERS
+            some = some[: max(1, int(fits.sum()))]
+            at += len(some)
             scores[some] = _forward(*self.pieces.grid([words[i] for i in some]), self.chances)
         return scores
 

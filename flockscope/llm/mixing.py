@@ -77,7 +77,8 @@ def mixed_documents(documents: DataFrame, text: str, source: str) -> DataFrame:
     At most one copy in each shard of a source is cut short.
     """
     rows, number = numbered(documents)
-    taken = mix(rows, number, text, source).select(F.col(number).alias(number + "_taken"), "size", "passes", "extra")
+    taken_row = free_name(rows, "taken_row")
+    taken = mix(rows, number, text, source).select(F.col(number).alias(taken_row), "size", "passes", "extra")
     names = {c: free_name(documents, c) for c in ("size", "passes", "extra", "copy")}
     taken = taken.where("passes > 0 OR extra > 0").withColumnsRenamed(names)
     size, passes, extra = (F.col(names[c]) for c in ("size", "passes", "extra"))
@@ -85,7 +86,7 @@ def mixed_documents(documents: DataFrame, text: str, source: str) -> DataFrame:
     with_space = F.regexp_extract_all(whole, F.lit(rf"([\x20\x09-\x0D]*{WORD})"), F.lit(1))
     last = F.when(extra >= size, F.array(whole)).when(extra > 0, F.array(F.array_join(F.slice(with_space, F.lit(1), extra.cast("int")), "")))
     copies = F.concat(F.array_repeat(whole, passes.cast("int")), F.coalesce(last, F.array().cast("array<string>")))
-    repeated = rows.join(taken, rows[number] == taken[number + "_taken"]).withColumn(names["copy"], F.explode(copies))
+    repeated = rows.join(taken, rows[number] == taken[taken_row]).withColumn(names["copy"], F.explode(copies))
     return repeated.select(*[F.col(names["copy"]).alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
 
 

@@ -3,12 +3,15 @@
 Texts are put in the order of a hash, in ``BUNDLES`` bundles of neighbours; equal
 texts share a bundle. The shards are contiguous runs of bundles. A binary search
 finds the smallest capacity for which filling shard after shard needs no more
-shards than asked for, and the cuts are made at that capacity. Only the bundles'
+shards than asked for. Within that capacity, the cuts are made where they leave the shards most even. Only the bundles'
 total sizes reach the driver, a table of fixed length.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +47,33 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
     return low
 
 
+def even_cuts(sizes: list[int], shards: int) -> list[int]:
+    """First items of the runs after the first one: none holds more than the smallest capacity, and all come near their share.
+
+    Each run ends as close as it can to an equal share of what is left, provided that the rest still fits.
+    """
+    capacity = smallest_capacity(sizes, shards)
+    ends = list(accumulate(sizes, initial=0))
+    # Runs that the items from each one on need at least.
+    needed = [0] * (len(sizes) + 1)
+    for i in range(len(sizes) - 1, -1, -1):
+        needed[i] = 1 + needed[bisect_right(ends, ends[i] + capacity) - 1]
+    cuts, start = [], 0
+    for left in range(shards, 1, -1):
+        share = ends[start] + (ends[-1] - ends[start]) / left
+        last = bisect_right(ends, ends[start] + capacity) - 1
+        near = min(bisect_left(ends, share), last)
+        if near - 1 > start and share - ends[near - 1] < ends[near] - share:
+            near -= 1
+        while needed[near] > left - 1:
+            near += 1
+        if near >= len(sizes):
+            break
+        cuts.append(near)
+        start = near
+    return cuts
+
+
 def shard_documents(documents: DataFrame, row_id: str, text: str, shards: int) -> DataFrame:
     """One row per document: ``row_id``, ``size``, ``text_crc32``, ``shard`` from 0 and ``slot``, gapless from 0 in each shard.
 
@@ -63,7 +93,7 @@ def shard_documents(documents: DataFrame, row_id: str, text: str, shards: int) -
     rows = spark.read.parquet(path)
     totals = sorted(rows.groupBy("bundle").agg(F.sum("size")).collect())
     sizes = [size for _, size in totals]
-    cuts = [totals[i][0] for i in cuts_at(sizes, smallest_capacity(sizes, shards))]
+    cuts = [totals[i][0] for i in even_cuts(sizes, shards)]
     shard = sum(((F.col("bundle") >= cut).cast("int") for cut in cuts), F.lit(0))
     ranked = rank_within_groups(rows.withColumn("shard", shard).drop("bundle"), ["shard"], [F.xxhash64("id"), "id", "text_crc32"], "slot")
     return ranked.select(F.col("id").alias(row_id), "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from flockscope.llm.fingerprints import fingerprint
 from flockscope.llm.rows import numbered
 from flockscope.operators.components import connected_components
+from flockscope.operators.skew import skew_split_join
 from flockscope.session import fresh_dir
 
 #: Two segments with at most one differing bit in one of them allow this distance.
@@ -73,19 +74,14 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     print_ = F.col("print")
     variants = F.array(*[_variant(print_, half, bit) for half in (0, 1) for bit in range(32)])
     keys = prints.select("print", F.posexplode(variants).alias("place", "key"))
-    a, b = keys.alias("a"), keys.alias("b")
-    differ = F.col("a.print").bitwiseXOR(F.col("b.print"))
+    side = lambda end: keys.select(F.col("print").alias(end), F.col("place").alias(f"place_{end}"), F.shiftleft("key", 6).bitwiseOR(F.col("place")).alias(f"key_{end}"))
+    differ = F.col("a").bitwiseXOR(F.col("b"))
     # Equal halves meet under all their variants: one of these is enough.
-    left_out = F.expr("(shiftrightunsigned(a.print ^ b.print, a.place) & 1) = 1")
-    once = left_out | (F.col("a.place") % 32 == 0)
-    found = (
-        (F.col("a.place") == F.col("b.place"))
-        & (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.print") < F.col("b.print"))
-        & (F.bit_count(differ) <= max_bits)
-        & once
-    )
-    return a.join(b, found).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
+    left_out = F.expr("(shiftrightunsigned(a ^ b, place_a) & 1) = 1")
+    once = left_out | (F.col("place_a") % 32 == 0)
+    # Halves that very many fingerprints share are spread over many tasks.
+    met = skew_split_join(side("a"), side("b"), "key_a", "key_b")
+    return met.where((F.col("a") < F.col("b")) & (F.bit_count(differ) <= max_bits) & once).select("a", "b")
 
 
 def _variant(print_: Column, half: int, bit: int) -> Column:

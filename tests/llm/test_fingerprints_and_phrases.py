@@ -212,3 +212,46 @@ def test_phrase_trie_bursts_and_spills():
 def test_phrase_query(spark, name):
     table = [(r.text, r.lang) for r in spark.read.parquet(f"{data_dir(name)}/documents.parquet").collect()]
     assert {tuple(r) for r in queries.phrase_collocations(spark, data_dir(name)).collect()} == plain_collocations(table, 100, 5, 2000)
+
+
+def test_encoder_equals_the_tokenizer_on_odd_texts():
+    from flockscope.llm.packing import WordEncoder
+
+    content = queries.tokenizer_json()
+    encoder, rng = WordEncoder(content), np.random.default_rng(8)
+    letters = np.array(list("aabcdeESst'tl'd. ,;:!?*#&%$()[]{}=+-_/\\\"@~^`<|>0123\t\n\x1c\x85éßİıſK中́ΣσςÅŉ½²Ⅷ’ ̸🙂"))
+    texts = ["".join(rng.choice(letters, rng.integers(30))) for _ in range(5000)] + ["<|endoftext|>", "a<|ENDOFTEXT|>b", "", "don't'll", "İ İİ"]
+    for text, got in zip(texts, encoder.encode(texts), strict=True):
+        assert got.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_shards_are_even_within_the_smallest_capacity():
+    from flockscope.llm.sharding import even_cuts, smallest_capacity
+
+    rng = np.random.default_rng(9)
+    for _ in range(300):
+        sizes = (rng.pareto(1.5, rng.integers(1, 40)) * 10 + 1).astype(int).tolist()
+        shards = int(rng.integers(1, 12))
+        bounds = [0, *even_cuts(sizes, shards), len(sizes)]
+        runs = [sum(sizes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        assert len(runs) <= shards and min(runs) > 0 and max(runs) <= smallest_capacity(sizes, shards)
+    bounds = [0, *even_cuts([10] * 100, 24), 100]
+    assert {b - a for a, b in zip(bounds[:-1], bounds[1:], strict=True)} == {4, 5}
+
+
+def test_number_signs_are_no_letters_and_long_words_need_little_room():
+    from flockscope.llm import language
+
+    model = language.train({"en": {"the": 3, "cat": 1}, "de": {"der": 3, "hund": 1}}, ["th", "er", "d", "h", "e"])
+    found = language.identify(["½", "² Ⅷ 3", "the", "der", "d" * 100_000, None], model)
+    assert found["language"].tolist() == ["und", "und", "en", "de", "de", "und"]
+
+
+def test_keys_that_stand_twice_and_names_after_a_dot():
+    from flockscope.llm.credentials import find_spans
+
+    key = "q9Zx4Lm7Vt2Rk8Wc5Yb1Hn6Jd3Fs0Pg"  # made up for the test
+    text = f"bearer {key} and again bearer {key}"
+    assert [text[a:b] for kind, a, b in find_spans(text) if kind == "novel"] == [key, key]
+    text = f"bearer {key}.internal_service_handler"
+    assert [text[a:b] for kind, a, b in find_spans(text) if kind == "novel"] == [key]
