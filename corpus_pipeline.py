@@ -2,6 +2,11 @@
 
 Every stage reads what the one before it kept, as Parquet, and all but the last
 return the columns of ``documents``. ``run`` applies them to a folder of tables.
+
+A null text counts as an empty one: it is too short for the quality rules, and later stages pass it on.
+Repeated rows are documents of their own until only one of each group of near duplicates is kept.
+An empty table stays empty, and further columns, whatever their names, are passed on unchanged until
+the texts are packed.
 """
 
 from __future__ import annotations

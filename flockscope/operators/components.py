@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockscope.operators.skew import skew_split_join
 from flockscope.session import work_root
 
 
@@ -16,7 +17,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     smallest of them, first the larger ones, then the smaller ones, until
     nothing changes: the number of rounds grows with the logarithm of the longest
     chain, and the number of links never grows. Every round is checkpointed in
-    the folder that all executors share.
+    the folder that all executors share. A node with many neighbours, as the smallest of a large
+    component is in the end, has them spread over many tasks.
     """
     work_root(links.sparkSession)
     pairs = (
@@ -28,27 +30,33 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     before = None
     while (now := _digest(pairs)) != before:
         before = now
-        pairs = _link_smaller(_link_larger(pairs)).checkpoint()
+        pairs = _link_smaller(_link_larger(pairs, now[0]), now[0]).checkpoint()
     roots = pairs.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
     return pairs.select("node", F.col("to").alias("component")).unionByName(roots)
 
 
-def _link_larger(pairs: DataFrame) -> DataFrame:
+def _with_least(links: DataFrame, ends: DataFrame, count: int) -> DataFrame:
+    """``links`` with the smallest ``to`` that their node has among ``ends`` as ``low``; ``count`` is about how many links there are."""
+    least = ends.groupBy("node").agg(F.min("to").alias("low"), F.count(F.lit(1)).alias("n"))
+    share = max(1000, count // int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hot = least.where(F.col("n") > share).select(F.col("node").alias("hot_key"), F.ceil(F.col("n") / share).cast("int").alias("splits"))
+    return skew_split_join(links, least.select(F.col("node").alias("_node"), "low"), "node", "_node", hot)
+
+
+def _link_larger(pairs: DataFrame, count: int) -> DataFrame:
     """Link each node's larger neighbours to the smallest node among the node and its neighbours."""
     both = pairs.unionByName(pairs.select(F.col("to").alias("node"), F.col("node").alias("to")))
-    least = both.groupBy("node").agg(F.min("to").alias("low"))
     return (
-        both.where("to > node")
-        .join(least, "node")
+        _with_least(both.where("to > node"), both, count)
         .select(F.col("to").alias("node"), F.least("node", "low").alias("to"))
         .distinct()
     )
 
 
-def _link_smaller(pairs: DataFrame) -> DataFrame:
+def _link_smaller(pairs: DataFrame, count: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = pairs.groupBy("node").agg(F.min("to").alias("low"))
-    moved = pairs.join(least, "node").where("to > low").select(F.col("to").alias("node"), F.col("low").alias("to"))
+    moved = _with_least(pairs, pairs, count).where("to > low").select(F.col("to").alias("node"), F.col("low").alias("to"))
     return least.select("node", F.col("low").alias("to")).unionByName(moved).distinct()
 
 
