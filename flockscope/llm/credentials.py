@@ -100,13 +100,16 @@ def _novel(text: str, known: list[tuple[str, int, int]], min_length: int, min_no
             sure = follows and _KEY_END.match(text, end)
             if not sure:
                 varied = re.search(r"[0-9]", candidate) and re.search(r"[A-Za-z]", candidate)
+                next_part = start == last + 1 and text[last] == "."
+                if next_part and not varied:  # a part of a token may have no digit, but it mixes capitals and small letters
+                    varied = re.search(r"[A-Z]", candidate) and re.search(r"[a-z]", candidate)
                 if end - start < min_length or not (varied or follows):
                     continue
             if not sure and varied:
                 around = _without_others(text[max(0, start - CONTEXT) : start], candidate, min_length)
                 around += _without_others(text[end : end + CONTEXT], candidate, min_length)
                 # The next part of a token only has to add the bits that its letters and digits hold.
-                bar = 0.75 * min_novelty if start == last + 1 and text[last] == "." else min_novelty
+                bar = 0.75 * min_novelty if next_part else min_novelty
                 sure = _added_bytes(compressor, around, candidate) >= bar * len(candidate)
             if sure:
                 found += [*unsure, (start, end)]
