@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Characters of text looked at together; a longer text forms a group of its own.
-GROUP_CHARS = 1 << 22
+GROUP_CHARS = 1 << 20
 
 SPACE, SYMBOL, UPPER, DIGIT, MARK, STOP, INNER, OTHER = range(8)
 
