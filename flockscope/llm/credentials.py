@@ -183,3 +183,14 @@ def redacted(text: Column, spans: Column, mark: str = "[redacted]") -> Column:
         return pd.Series([redact(t, s, mark) if t and s is not None and len(s) else t for t, s in zip(texts, found, strict=True)])
 
     return cleaned(text, spans)
+
+
+def without_secrets(text: Column, min_length: int = 12, min_novelty: float = 0.8, mark: str = "[redacted]") -> Column:
+    """``redacted`` with the text's own ``secret_spans``, found and replaced in one pass through Python."""
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series) -> pd.Series:
+        found = ([{"start": a, "end": b} for _, a, b in find_spans(t, min_length, min_novelty)] for t in texts)
+        return pd.Series([redact(t, spans, mark) if spans else t for t, spans in zip(texts, found, strict=True)], dtype=object)
+
+    return cleaned(text)

@@ -255,3 +255,13 @@ def test_keys_that_stand_twice_and_names_after_a_dot():
     assert [text[a:b] for kind, a, b in find_spans(text) if kind == "novel"] == [key, key]
     text = f"bearer {key}.internal_service_handler"
     assert [text[a:b] for kind, a, b in find_spans(text) if kind == "novel"] == [key]
+
+
+def test_texts_without_secrets(spark):
+    from flockscope.llm import credentials
+
+    texts = [*ODD_TEXTS, "password = hunter2hunter2 and more", "AKIA" + "Z" * 16]  # made up for the test
+    text = F.col("text")
+    table = rows(spark, texts).select(text, credentials.redacted(text, credentials.secret_spans(text)).alias("two"), credentials.without_secrets(text).alias("one"))
+    got = table.collect()
+    assert all(r.one == r.two for r in got) and got[-1].one == got[-2].one.split(" ")[0] == "[redacted]"
