@@ -42,9 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
     clean = free_name(docs, "clean")
-    text = F.col("text")
-    redacted = docs.withColumn(clean, credentials.redacted(text, credentials.secret_spans(text)))
-    return _with_text(redacted, clean, docs.columns)
+    return _with_text(docs.withColumn(clean, credentials.without_secrets(F.col("text"))), clean, docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
