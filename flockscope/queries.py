@@ -16,8 +16,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockscope.operators import graph, profiles as profile_ops
-from flockscope.plans import bots, clusters, graph_reports, habits, names, nearby, neighbourhoods, network, quality, reach, refresh, report_run, tweets, zones
+from flockscope.operators import graph, profiles as profile_ops, seeding
+from flockscope.plans import bots, campaign, clusters, feeds, graph_reports, habits, names, nearby, neighbourhoods, network, places, quality, reach, refresh, report_run, tweets, zones
 from flockscope.session import fresh_dir, fresh_name, path_exists, read_table
 from flockscope.sources import lines as line_parsers
 from flockscope.sources import tables
@@ -154,6 +154,11 @@ def geo_kmeans_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.geo_kmeans_from_lines(lines)
 
 
+def chosen_start_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """As many start centroids as ``start_centroids`` has rows, chosen from the accounts' positions."""
+    return seeding.chosen_start_centroids(read_table(spark, folder, "profiles"), read_table(spark, folder, "start_centroids").count())
+
+
 def centroid_history(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     return clusters.centroid_history(*_t(spark, folder, "profiles", "start_centroids"), history_path=work)
 
@@ -300,6 +305,22 @@ def accounts_nearby(spark: SparkSession, folder: str) -> DataFrame:
     return nearby.accounts_nearby(*_t(spark, folder, "profiles"))
 
 
+def dense_places(spark: SparkSession, folder: str) -> DataFrame:
+    return places.dense_places(*_t(spark, folder, "profiles"))
+
+
+def home_timelines(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.home_timelines(*_t(spark, folder, "follows", "tweets"))
+
+
+def hashtag_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.hashtag_spread(*_t(spark, folder, "tweets", "follows"))
+
+
+def campaign_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.campaign_accounts(*_t(spark, folder, "follows"))
+
+
 def serial_user_names(spark: SparkSession, folder: str) -> DataFrame:
     return names.serial_user_names(*_t(spark, folder, "profiles"))
 
@@ -493,3 +514,11 @@ def stream_follow_city_flows(spark: SparkSession, folder: str, work: str | None
     work = work or fresh_dir(spark, "stream-city-flows")
     jobs.stream_follow_city_flows(spark, f"{folder}/follows.parquet", read_table(spark, folder, "profiles"), work)
     return jobs.stream_follow_city_flows_result(spark, work)
+
+
+def stream_retweet_surges(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    from flockscope.streaming import surges
+
+    work = work or fresh_dir(spark, "stream-retweet-surges")
+    surges.stream_retweet_surges(spark, f"{folder}/tweets.parquet", work)
+    return surges.stream_retweet_surges_result(spark, work)

@@ -43,6 +43,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table written to a new folder under the shared work root and read back, for repeated use."""
+    path = fresh_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, asked through Hadoop's file system."""
     jvm = spark.sparkContext._jvm
