@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from flockscope.operators import graph, profiles as profile_ops, seeding
-from flockscope.plans import bots, campaign, clusters, feeds, graph_reports, habits, names, nearby, neighbourhoods, network, places, quality, reach, refresh, report_run, tweets, zones
+from flockscope.plans import activity, bots, campaign, clusters, feeds, graph_reports, habits, names, nearby, neighbourhoods, network, places, quality, reach, refresh, report_run, tweets, zones
 from flockscope.session import fresh_dir, fresh_name, path_exists, read_table
 from flockscope.sources import lines as line_parsers
 from flockscope.sources import tables
@@ -425,6 +425,11 @@ def profile_refresh(spark: SparkSession, folder: str, table: str | None = None)
     return refresh.refresh_profiles(profiles, lines, table or fresh_name("profiles"), fresh_dir(spark, "profile-refresh"))
 
 
+def daily_activity_table(spark: SparkSession, folder: str, table: str | None = None, days_per_run: int = 30) -> DataFrame:
+    """Daily posting activity, kept in ``table``; a later call takes in only the receiving days that are new."""
+    return activity.daily_activity_table(read_table(spark, folder, "tweets"), table or fresh_name("daily_activity"), days_per_run)
+
+
 def users_table_in_place(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """A named table over the text files in ``users/`` where they lie; later files need no load."""
     return tables.external_table(spark, table or fresh_name("users"), USER_FILES, f"{folder.rstrip('/')}/users")
