@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, data_dir
 from flockscope import queries
@@ -104,6 +106,25 @@ def test_names_made_in_series(spark):
     assert got == {("moran_0001", "moran_0002"): (0.8, 2, 1), ("moran_0001", "moran_0010"): (0.8, 2, 1)}
 
 
+def test_names_of_all_lengths_equal_a_comparison_of_all_pairs(spark):
+    rnd = random.Random(5)
+    made = {"".join(rnd.choices("abc", k=rnd.choice([2, 3, 4, 5, 9, 20, 21, 22, 28, 31]))) for _ in range(150)}
+    made |= {name[:-1] + rnd.choice("abcd") for name in made} | {name + "ab" for name in made}
+    pieces = {name: Counter(name[i : i + 2] for i in range(len(name) - 1)) for name in made if len(name) > 1}
+    expected = {(a, b) for a in pieces for b in pieces if a < b and (pieces[a] & pieces[b]).total() / (pieces[a] | pieces[b]).total() >= 0.7}
+    table = spark.createDataFrame([(n, n, 1, 1, 1, 1, None, None, None, None, None) for n in sorted(made)], PROFILE)
+    found = [(r.name_a, r.name_b) for r in names.serial_user_names(table).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == expected
+
+
+def test_names_with_one_rare_piece_in_common_are_not_compared(spark):
+    rows = [(["ab", "bc", "cd", "de", "ef"], ["ab", "bx", "xy", "yz", "zz"]), (["ab", "bc", "cd", "de", "ef"], ["ab", "bc", "cd", "de", "eg"])]
+    table = spark.createDataFrame(rows, "a array<string>, b array<string>")
+    keys = [names._meeting_keys(F.col(side), 0.7) for side in "ab"]
+    assert [r[0] for r in table.select(F.arrays_overlap(*keys)).collect()] == [False, True]
+
+
 @pytest.mark.parametrize("report,sql", [(queries.audience_overlap, network.AUDIENCE_OVERLAP_SQL), (queries.serial_user_names, names.SERIAL_USER_NAMES_SQL)])
 def test_no_pair_is_missing_from_larger_tables(spark, report, sql):
     assert_matches_sql(report(spark, data_dir("sf0.01")), data_dir("sf0.01"), sql)
