@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from flockscope.operators.components import connected_components
 from flockscope.operators.graph import mutual_pairs
 from flockscope.operators.ranking import rank_within_groups, top_n_per_group
 from flockscope.operators.skew import hot_keys, skew_split_join
@@ -73,3 +74,41 @@ def test_mutual_pairs_brute_force(spark):
     s = set(edges)
     expected = {(min(a, b), max(a, b)) for a, b in s if a != b and (b, a) in s}
     assert got == expected
+
+
+def _components(links):
+    """The smallest node that links reach, for each node."""
+    around = {}
+    for a, b in links:
+        around.setdefault(a, {a}).add(b)
+        around.setdefault(b, {b}).add(a)
+    least = {node: node for node in around}
+    changed = True
+    while changed:
+        new = {node: min(least[other] for other in others) for node, others in around.items()}
+        changed, least = new != least, new
+    return least
+
+
+def test_connected_components_of_chains_stars_and_hot_nodes(spark):
+    rnd = random.Random(3)
+    chain = [(i, i + 1) for i in range(40)]
+    hot = [(5000, i) for i in range(100, 1300)] + [(5000, 39)]
+    loose = [(rnd.randrange(6000, 6400), rnd.randrange(6400, 6800)) for _ in range(250)]
+    links = chain + hot + loose
+    table = spark.createDataFrame([*links, *links[:5], (7, 7), (None, 3)], "a long, b long")
+    found = connected_components(table, "a", "b").collect()
+    assert len(found) == len({r.node for r in found})
+    assert {r.node: r.component for r in found} == _components(links)
+
+
+def test_components_that_are_stars_take_no_round(spark):
+    table = spark.createDataFrame([(i, i % 10) for i in range(10, 60)], "a long, b long")
+    spark.sparkContext.setJobGroup("stars", "links to the smallest node")
+    try:
+        found = connected_components(table, "a", "b")
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("stars"))
+    finally:
+        spark.sparkContext.setJobGroup("other", "")
+    assert {r.node: r.component for r in found.collect()} == {i: i % 10 for i in range(60)}
+    assert jobs < 10
