@@ -12,6 +12,7 @@ from conftest import assert_matches_sql, data_dir
 from flockscope import queries
 from flockscope.plans import network, names, nearby
 from flockscope.plans.network import follow_core_levels, follow_triangles, reach_within_hops
+from flockscope.session import stored
 
 WHITE = "".join(map(chr, range(33)))
 EDGES = "follower_id string, followee_id string"
@@ -79,6 +80,17 @@ def test_no_edges(spark, report):
     assert report(spark.createDataFrame([], EDGES)).count() == 0
 
 
+def test_a_common_follower_of_everybody_makes_no_candidates(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(network, "stored", lambda table, name: kept.setdefault(name, stored(table, name)))
+    rows = [("everywhere", f"a{i}") for i in range(80)] + [(f"own{i}-{j}", f"a{i}") for i in range(80) for j in range(4)]
+    # One pair that shares half of its followers exactly.
+    rows += [(f"f{i}", "left") for i in range(4)] + [(f"f{i}", "right") for i in range(2)]
+    got = network.audience_overlap(spark.createDataFrame(rows, EDGES)).collect()
+    assert [tuple(r) for r in got] == [("left", "right", 4, 2, 2, 0.5)]
+    assert kept["audience-pairs"].count() == 1
+
+
 PROFILE = "user_id string, user_name string, friend_count int, follower_count int, status_count int, favorite_count int, account_age string, city string, state string, longitude double, latitude double"
 
 
