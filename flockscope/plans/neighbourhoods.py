@@ -7,16 +7,17 @@ the skew-splitting join, or combined inside each map task where they are only co
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockscope.functions.text import null_to_empty, trim_ctl
 from flockscope.operators.components import connected_components
-from flockscope.operators.graph import mutual_pairs
+from flockscope.operators.graph import mutual_pairs, numbered_accounts
 from flockscope.operators.profiles import one_profile_per_user
-from flockscope.operators.ranking import top_n_per_group
 from flockscope.operators.skew import hot_keys, skew_split_join
-from flockscope.session import fresh_dir, work_root
+from flockscope.session import fresh_dir, stored, work_root
 
 
 def _trimmed(follows: DataFrame) -> DataFrame:
@@ -63,25 +64,48 @@ def account_influence(follows: DataFrame, damping: float = 0.85, tolerance: floa
 def follow_suggestions(follows: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` accounts for each account to follow: those that most of the accounts it follows do.
 
-    Accounts followed already are counted along as marked rows and drop out after the count, which
-    saves a join with all edges.
+    Accounts are dealt to blocks. Each block gets the list of every account that someone in it follows, once however
+    many do, and counts there whom these lists name. So the many paths of two edges are never written out, and
+    what is moved grows with the edges.
     """
-    spark = follows.sparkSession
-    path = fresh_dir(spark, "follow-edges")
-    _trimmed(follows).distinct().write.parquet(path)
-    edges = spark.read.parquet(path)
-    onward = edges.select(F.col("follower_id").alias("_via"), F.col("followee_id").alias("suggested_id"))
-    reached = skew_split_join(edges, onward, "followee_id", "_via").where("follower_id <> suggested_id")
-    followed = edges.select("follower_id", F.col("followee_id").alias("suggested_id"), F.lit(True).alias("_followed"))
-    counted = (
-        reached.select("follower_id", "suggested_id", F.lit(False).alias("_followed"))
-        .unionByName(followed)
-        .groupBy(F.col("follower_id").alias("user_id"), "suggested_id")
-        .agg(F.count(F.lit(1)).alias("shared"), F.max("_followed").alias("_followed"))
-        .where("not _followed")
-    )
-    best = top_n_per_group(counted, ["user_id"], [F.desc("shared"), F.asc("suggested_id")], n)
-    return best.select("user_id", F.col("rank").cast("int").alias("rank"), "suggested_id", "shared")
+    edges = stored(_trimmed(follows).distinct(), "follow-edges")
+    accounts, numbered = numbered_accounts(edges)
+    blocks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.pmod(F.xxhash64("follower"), F.lit(blocks)).cast("int")
+    lists = stored(numbered.groupBy("follower").agg(F.sort_array(F.collect_list("followee")).alias("follows")), "follow-lists")
+    readers = numbered.groupBy(F.col("followee").alias("follower")).agg(F.collect_set(block).alias("blocks"))
+    read = lists.join(readers, "follower").select(F.explode("blocks").alias("block"), F.col("follower").alias("account"), F.lit(False).alias("asks"), "follows")
+    asking = lists.select(block.alias("block"), F.col("follower").alias("account"), F.lit(True).alias("asks"), "follows")
+    dealt = asking.unionByName(read).repartition(blocks, "block")
+    found = dealt.groupBy("block").applyInPandas(lambda rows: _suggested(rows, n), "account int, rank int, suggested int, shared bigint")
+    found = stored(found, "suggested-numbers")
+    named = lambda end: accounts.select(F.col("number").alias(f"_{end}"), F.col("user_id").alias(f"{end}_id"))
+    best = skew_split_join(found, named("suggested"), "suggested", "_suggested").join(named("user"), F.col("account") == F.col("_user"))
+    return best.select("user_id", "rank", "suggested_id", "shared")
+
+
+def _suggested(rows: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The first ``n`` suggestions to the accounts that ask, from the sorted lists of those they follow."""
+    read = rows[~rows["asks"]]
+    lists = dict(zip(read["account"].tolist(), read["follows"], strict=True))
+    parts = []
+    for account, follows in rows.loc[rows["asks"], ["account", "follows"]].itertuples(index=False):
+        onward = [lists[via] for via in follows.tolist() if via in lists]
+        if not onward:
+            continue
+        named, shared = np.unique(np.concatenate(onward), return_counts=True)
+        new = ~np.isin(named, np.append(follows, account))
+        named, shared = named[new], shared[new]
+        if len(named) > n:
+            # All above the n-th highest count, then the first ids of those that equal it.
+            least = np.partition(shared, -n)[-n]
+            above = np.flatnonzero(shared > least)
+            kept = np.append(above, np.flatnonzero(shared == least)[: n - len(above)])
+            named, shared = named[kept], shared[kept]
+        order = np.lexsort((named, -shared))
+        parts.append((np.full(len(order), account), np.arange(1, len(order) + 1), named[order], shared[order]))
+    columns = zip(*parts, strict=True) if parts else [[np.empty(0, np.int64)]] * 4
+    return pd.DataFrame(dict(zip(("account", "rank", "suggested", "shared"), map(np.concatenate, columns), strict=True)))
 
 
 def infer_home_city(profiles: DataFrame, follows: DataFrame) -> DataFrame:
