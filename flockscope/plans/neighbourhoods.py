@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from flockscope.functions.text import null_to_empty, trim_ctl
 from flockscope.operators.components import connected_components
-from flockscope.operators.graph import mutual_pairs, numbered_accounts
+from flockscope.operators.graph import mutual_pairs, neighbour_lists, numbered_accounts
 from flockscope.operators.profiles import one_profile_per_user
-from flockscope.operators.skew import hot_keys, skew_split_join
-from flockscope.session import fresh_dir, stored, work_root
+from flockscope.operators.skew import skew_split_join
+from flockscope.session import fresh_dir, stored
 
 
 def _trimmed(follows: DataFrame) -> DataFrame:
@@ -35,30 +35,37 @@ def account_influence(follows: DataFrame, damping: float = 0.85, tolerance: floa
     1 plus ``damping`` times what the followers pass on, each dividing its own share among the accounts it follows.
     Rounds of this sum start at the mean that it has where everyone follows someone, and end when no
     account changes by more than ``tolerance`` of its value. Dividing by the total makes the shares sum to 1.
+    What takes longest to settle is the level of all shares together, so three of the early rounds carry their
+    changes on to where these lead if they go on shrinking at the same rate.
     """
-    spark = follows.sparkSession
-    work_root(spark)
-    path = fresh_dir(spark, "follow-edges")
-    _trimmed(follows).distinct().write.parquet(path)
-    edges = spark.read.parquet(path)
-    hot = hot_keys(edges, "follower_id", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    names, edges = numbered_accounts(stored(_trimmed(follows).distinct(), "follow-edges"))
+    lists = neighbour_lists(edges, "follower", "followee", "follow-lists")
     one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    ends = edges.select(F.col("follower_id").alias("user_id"), one.alias("follows"), none.alias("followers")).unionByName(
-        edges.select(F.col("followee_id").alias("user_id"), none.alias("follows"), one.alias("followers"))
+    ends = edges.select(F.col("follower").alias("number"), one.alias("follows"), none.alias("followers")).unionByName(
+        edges.select(F.col("followee").alias("number"), none.alias("follows"), one.alias("followers"))
     )
-    accounts = ends.groupBy("user_id").agg(F.sum("follows").alias("follows"), F.sum("followers").alias("followers"))
-    shares = accounts.select("*", F.lit(1 / (1 - damping)).alias("share"), F.lit(1.0).alias("change")).checkpoint()
-    while (shares.agg(F.max("change")).first()[0] or 0.0) > tolerance:
-        passed = shares.where("follows > 0").select(F.col("user_id").alias("_from"), (F.col("share") / F.col("follows")).alias("_passed"))
-        received = skew_split_join(edges, passed, "follower_id", "_from", hot).groupBy(F.col("followee_id").alias("user_id"))
+    accounts = ends.groupBy("number").agg(F.sum("follows").alias("follows"), F.sum("followers").alias("followers"))
+    accounts = stored(accounts, "follow-counts")
+    shares = accounts.select("number", "follows", F.lit(1 / (1 - damping)).alias("share"), F.lit(0.0).alias("moved"))
+    rounds, before, ahead = 0, 0.0, 0.0
+    while True:
+        start = F.col("share") + ahead * F.col("moved")
+        passed = shares.where("follows > 0").select(F.col("number").alias("follower"), (start / F.col("follows")).alias("_passed"))
+        received = lists.join(passed, "follower").select(F.explode("others").alias("number"), "_passed").groupBy("number")
         new = 1 + damping * F.coalesce("_received", F.lit(0.0))
-        shares = (
-            shares.join(received.agg(F.sum("_passed").alias("_received")), "user_id", "left")
-            .select("user_id", "follows", "followers", new.alias("share"), (F.abs(new - F.col("share")) / new).alias("change"))
-            .checkpoint()
-        )
+        joined = shares.join(received.agg(F.sum("_passed").alias("_received")), "number", "left")
+        shares = stored(joined.select("number", "follows", new.alias("share"), (new - start).alias("moved")), "shares")
+        change, moved = shares.agg(F.max(F.abs("moved") / F.col("share")), F.sum("moved")).first()
+        if (change or 0.0) <= tolerance:
+            break
+        rounds += 1
+        ratio = moved / before if before else 0.0
+        # A few times only: what swings to and fro grows when it is carried on.
+        ahead = ratio / (1 - ratio) if rounds in (4, 8, 12) and 0 < ratio <= damping else 0.0
+        before = moved
     total = shares.agg(F.sum("share")).first()[0] or 1.0
-    return shares.select("user_id", (F.col("share") / total).alias("influence"), "followers")
+    scored = shares.select("number", (F.col("share") / total).alias("influence")).join(accounts.select("number", "followers"), "number")
+    return scored.join(names, "number").select("user_id", "influence", "followers")
 
 
 def follow_suggestions(follows: DataFrame, n: int = 10) -> DataFrame:

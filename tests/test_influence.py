@@ -6,7 +6,9 @@ import numpy as np
 
 from conftest import data_dir
 from flockscope import queries
+from flockscope.plans import neighbourhoods
 from flockscope.plans.neighbourhoods import account_influence
+from flockscope.session import stored
 
 
 def _solved(edges: set[tuple[str, str]]) -> dict[str, float]:
@@ -46,3 +48,22 @@ def test_influence_of_the_follow_table(spark):
     white = "".join(map(chr, range(33)))
     edges = {(r.follower_id.strip(white), r.followee_id.strip(white)) for r in table}
     _check(queries.account_influence(spark, folder).collect(), {(a, b) for a, b in edges if a and b and a != b})
+
+
+def test_the_common_level_of_all_shares_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(neighbourhoods, "stored", lambda table, name: rounds.append(name) or stored(table, name), raising=False)
+    # A made-up random graph in which a third of the accounts follow nobody.
+    draw = np.random.default_rng(3)
+    edges = {(f"u{a}", f"u{b}") for a, b in zip(draw.integers(0, 200, 1500), draw.integers(0, 300, 1500), strict=True) if a != b}
+    got = account_influence(spark.createDataFrame(sorted(edges), "follower_id string, followee_id string")).collect()
+    _check(got, edges)
+    assert 0 < rounds.count("shares") <= 14
+
+
+def test_influence_that_swings_to_and_fro_settles(spark):
+    # Two groups that only follow each other, one of them with an audience of its own.
+    edges = {(f"a{i}", f"b{j}") for i in range(3) for j in range(2)} | {(f"b{j}", f"a{i}") for i in range(3) for j in range(2)}
+    edges |= {(f"fan{i}", "a0") for i in range(20)}
+    got = account_influence(spark.createDataFrame(sorted(edges), "follower_id string, followee_id string")).collect()
+    _check(got, edges)
