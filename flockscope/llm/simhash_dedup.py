@@ -85,7 +85,8 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
         & (F.bit_count(differ) <= max_bits)
         & once
     )
-    return a.join(b, found).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
+    # Spark judges the keys by the size of the fingerprints, 64 times less, and would broadcast them through the driver.
+    return a.join(b.hint("merge"), found).select(F.col("a.print").alias("a"), F.col("b.print").alias("b"))
 
 
 def _variant(print_: Column, half: int, bit: int) -> Column:
