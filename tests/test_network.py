@@ -75,6 +75,17 @@ def test_a_triangle_with_a_tail(spark):
     assert {r.user_id: r.core_level for r in follow_core_levels(edges).collect()} == {"a": 2, "b": 2, "c": 2, "d": 1}
 
 
+def test_settled_accounts_are_not_counted_again(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(network, "stored", lambda table, name: kept.append((name, stored(table, name))) or kept[-1][1])
+    # Eight accounts that all know each other, and a chain that loosens from its end, one account a round.
+    rows = [(f"c{i}", f"c{j}") for i in range(8) for j in range(i)] + [(f"t{i}", f"t{i + 1}") for i in range(9)] + [("c0", "t0")]
+    got = {r.user_id: (r.neighbours, r.core_level) for r in follow_core_levels(spark.createDataFrame(rows, EDGES)).collect()}
+    assert got == {f"c{i}": (7 + (i == 0), 7) for i in range(8)} | {f"t{i}": (2 - (i == 9), 1) for i in range(10)}
+    counted = [table.count() for name, table in kept if name == "counting-accounts"]
+    assert len(counted) > 3 and max(counted[1:]) <= 2
+
+
 @pytest.mark.parametrize("report", [network.audience_overlap, follow_triangles, follow_core_levels, reach_within_hops])
 def test_no_edges(spark, report):
     assert report(spark.createDataFrame([], EDGES)).count() == 0
