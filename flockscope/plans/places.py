@@ -43,7 +43,7 @@ def _within(spots: DataFrame, asking: DataFrame, chord: float) -> DataFrame:
     around = asking.withColumn("step", _each(_steps(1))).select(
         F.col("spot").alias("from_spot"), *[F.col(a).alias(f"from_{a}") for a in AXES], _cube(width, F.col("step")).alias("_area")
     )
-    met = skew_split_join(spots.withColumn("area", _cube(width)), around, "area", "_area")
+    met = skew_split_join(spots.withColumn("area", _cube(width)), around, "area", "_area", broadcast=False)
     apart = F.sqrt(sum((F.col(a) - F.col(f"from_{a}")) ** 2 for a in AXES))
     return met.withColumn("apart", apart).where(F.col("apart") <= chord).drop("area", "_area", *[f"from_{a}" for a in AXES])
 
@@ -58,9 +58,10 @@ def _linked_cubes(cores: DataFrame, width: float, chord: float) -> DataFrame:
     spark = cores.sparkSession
     work_root(spark)
     ahead = [step for step in _steps(2) if step > (0, 0, 0)]
-    held = cores.select(_cube(width).alias("b")).distinct()
-    pairs = cores.withColumn("step", _each(ahead)).select(_cube(width).alias("a"), _cube(width, F.col("step")).alias("b")).distinct()
-    pairs = pairs.join(held, "b").select("a", "b", F.col("a").alias("left"), F.col("b").alias("right"))
+    # Places of whole cubes, counted in cubes: each looks ahead once, however many points it holds.
+    held = cores.select(*[F.floor(F.col(axis) / width).alias(axis) for axis in AXES]).distinct()
+    pairs = held.withColumn("step", _each(ahead)).select(_cube(1).alias("a"), _cube(1, F.col("step")).alias("b"))
+    pairs = pairs.join(held.select(_cube(1).alias("b")).hint("merge"), "b").select("a", "b", F.col("a").alias("left"), F.col("b").alias("right"))
     found = None
     while True:
         sides = [F.min(axis).alias(f"low_{axis}") for axis in AXES] + [F.max(axis).alias(f"high_{axis}") for axis in AXES]

@@ -14,6 +14,7 @@ from flockscope import queries
 from flockscope.operators.kmeans import usable_points
 from flockscope.operators.profiles import one_profile_per_user
 from flockscope.operators.seeding import chosen_start_centroids
+from flockscope.plans import places as dense
 from flockscope.plans.campaign import campaign_accounts
 from flockscope.plans.places import dense_places
 from flockscope.streaming import surges
@@ -85,6 +86,13 @@ def test_dense_places_of_scattered_accounts(spark):
     assert dense_places(profiles.limit(0)).count() == 0
 
 
+def test_cubes_around_accounts_are_never_broadcast(spark):
+    spots = spark.sql("SELECT * FROM VALUES ('a', 0.0D, 0.0D, 0.0D), ('b', 1.0D, 1.0D, 1.0D), ('c', 9.0D, 0.0D, 0.0D) AS t(spot, x, y, z)")
+    near = dense._within(spots, spots, 2.0)
+    assert near._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+    assert sorted((r.from_spot, r.spot) for r in near.collect()) == [("a", "a"), ("a", "b"), ("b", "a"), ("b", "b"), ("c", "c")]
+
+
 def cost(points, centres):
     return float(((points[:, None] - np.array(centres)) ** 2).sum(2).min(1).sum())
 
