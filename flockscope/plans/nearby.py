@@ -1,12 +1,16 @@
 """The nearest other accounts of every account, found through grids of several widths.
 
 Positions become points on a sphere in space, where a cube's side is the same everywhere: neither the date line nor
-the poles need rules of their own. Where accounts live close together, a fine grid already holds enough
-neighbours, so nobody is compared with a whole city.
+the poles need rules of their own. Along a curve that fills space, accounts next to each other mostly live close together. They
+tell how far each account has to look at most, so nobody is compared with a whole city.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,58 +18,80 @@ from flockscope.functions.geo import unit_vector
 from flockscope.operators.profiles import one_profile_per_user
 from flockscope.operators.ranking import top_n_per_group
 from flockscope.operators.skew import skew_split_join
-from flockscope.session import fresh_dir
+from flockscope.session import stored
 
 EARTH_KM = 6371.0
-#: Grids whose cubes halve in width from one to the next; the finest is a few metres wide.
-GRIDS = 14
-
-
-def _cell(grid: Column, width: Column, axes: list[Column]) -> Column:
-    return F.xxhash64(grid, *[F.floor(axis / width) for axis in axes])
+#: Grids whose cubes are a quarter as wide from one to the next; the finest is less than a metre wide.
+GRIDS = 9
+#: Spots that are compared with each other along the curve.
+RUN = 512
+
+
+def _along_curve(axes: list[Column]) -> Column:
+    """Position on a curve through space in Z order, in steps of about six metres."""
+    spread = F.lit(0).cast("bigint")
+    for place, axis in enumerate(axes):
+        bits = F.floor((axis + EARTH_KM) / (2 * EARTH_KM) * (2**21 - 1))
+        # Two empty bits after each, for those of the other axes.
+        for shift, mask in ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F), (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)):
+            bits = bits.bitwiseOR(F.shiftleft(bits, shift)).bitwiseAND(F.lit(mask))
+        spread = spread.bitwiseOR(F.shiftleft(bits, place))
+    return spread
+
+
+def _with_reach(batches: Iterator[pd.DataFrame], n: int, within_km: float) -> Iterator[pd.DataFrame]:
+    """Adds to each spot a distance, ``reach``, that holds at least ``n`` other spots or else is ``within_km``."""
+    for batch in batches:
+        points, reach = batch[["x", "y", "z"]].to_numpy(), np.full(len(batch), within_km)
+        for start in range(0, len(batch), RUN):
+            run = points[start : start + RUN]
+            if len(run) > n:
+                squares = sum((axis[:, None] - axis[None, :]) ** 2 for axis in run.T)
+                chord = np.sqrt(np.partition(squares, n, axis=1)[:, n])
+                km = 2 * EARTH_KM * np.arcsin(np.minimum(chord / (2 * EARTH_KM), 1.0))
+                # Distances that are equal when rounded to metres are ties.
+                reach[start : start + RUN] = np.minimum(km + 0.0011, within_km)
+        yield batch.assign(reach=reach)
 
 
 def accounts_nearby(profiles: DataFrame, n: int = 5, within_km: float = 25.0) -> DataFrame:
     """``(user_id, rank, nearby_id, distance_km)``: up to ``n`` nearest other accounts at most ``within_km`` away.
 
     Of all accounts at one spot only the first ``n`` + 1 ids can be anyone's neighbours, and all of them
-    have the same neighbours but for themselves, so spots are compared, not accounts. A spot whose cube holds
-    ``n`` + 1 accounts has its neighbours within that cube's diagonal: it only looks at the cubes around it that
-    are twice as wide.
+    have the same neighbours but for themselves, so spots are compared, not accounts. Each spot looks into the cubes
+    that its reach touches, in the finest grid where these are at most two along each axis. Only accounts within its
+    reach are offered to it: a few more than it needs, however many live around it.
     """
-    spark = profiles.sparkSession
     usable = one_profile_per_user(profiles).where("user_id <> '' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
     accounts = usable.select("user_id", (F.col("latitude") + 0.0).alias("lat"), (F.col("longitude") + 0.0).alias("lon"))
-    accounts = accounts.withColumn("spot", F.concat_ws(" ", "lat", "lon"))
-    path = fresh_dir(spark, "located-accounts")
-    accounts.write.parquet(path)
-    accounts = spark.read.parquet(path)
+    accounts = stored(accounts.withColumn("spot", F.concat_ws(" ", "lat", "lon")), "located-accounts")
 
     first = top_n_per_group(accounts, ["spot"], ["user_id"], n + 1).groupBy("spot", "lat", "lon").agg(F.collect_list("user_id").alias("ids"))
     axes = [axis * EARTH_KM for axis in unit_vector(F.col("lat"), F.col("lon"))]
-    path = fresh_dir(spark, "spots")
-    first.select("spot", "ids", *[axis.alias(name) for axis, name in zip(axes, "xyz", strict=True)]).write.parquet(path)
-    spots = spark.read.parquet(path)
-
-    # The widest cubes are a little wider than the distance, so that no rounding loses a neighbour.
-    widest, place = within_km * 1.0001, [F.col(name) for name in "xyz"]
-    width = F.lit(widest) / F.pow(F.lit(2.0), F.col("grid"))
-    placed = spots.withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1)))).withColumn("cell", _cell(F.col("grid"), width, place))
-    path = fresh_dir(spark, "spots-in-grids")
-    placed.write.parquet(path)
-    placed = spark.read.parquet(path)
-    full = placed.groupBy("grid", "cell").agg(F.sum(F.size("ids")).alias("held")).where(F.col("held") > n).select("grid", "cell")
-    finest = placed.select("spot", "grid", "cell").join(full, ["grid", "cell"]).groupBy("spot").agg(F.max("grid").alias("finest"))
-
-    near = F.explode(F.array(*[F.struct(*[F.lit(d).alias(a) for a, d in zip("abc", (i, j, k), strict=True)]) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]))
-    asking = spots.join(finest, "spot", "left").withColumn("grid", F.greatest(F.coalesce("finest", F.lit(0)) - 1, F.lit(0))).withColumn("step", near)
-    around = F.xxhash64("grid", *[F.floor(axis / width) + F.col(f"step.{s}") for axis, s in zip(place, "abc", strict=True)])
-    asking = asking.select(F.col("spot").alias("from"), *[F.col(a).alias(f"from_{a}") for a in "xyz"], around.alias("_cell"))
-
-    met = skew_split_join(placed.select("cell", "ids", *"xyz"), asking, "cell", "_cell")
+    spots = first.select("spot", "ids", *[axis.alias(name) for axis, name in zip(axes, "xyz", strict=True)])
+    place = [F.col(name) for name in "xyz"]
+    curve = stored(spots.withColumn("along", _along_curve(place)), "spots").repartitionByRange("along").sortWithinPartitions("along").drop("along")
+    schema = "spot string, ids array<string>, x double, y double, z double, reach double"
+    spots = stored(curve.mapInPandas(lambda batches: _with_reach(batches, n, within_km), schema), "spots-with-reach")
+
+    # A little wider than the distance, so that no rounding loses a neighbour.
+    widest, reach = 2 * within_km * 1.0001, F.col("reach") * 1.00001
+    width = F.lit(widest) / F.pow(F.lit(4.0), F.col("grid"))
+    placed = spots.withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(GRIDS - 1))))
+    placed = placed.select(F.xxhash64("grid", *[F.floor(axis / width) for axis in place]).alias("cell"), "ids", *"xyz")
+
+    finest = F.least(F.floor(F.log(widest / (2 * reach)) / F.log(F.lit(4.0))), F.lit(GRIDS - 1)).cast("int")
+    asking = spots.withColumn("grid", F.greatest(finest, F.lit(0)))
+    for axis in "xyz":
+        low, high = [F.floor((F.col(axis) + side * reach) / width) for side in (-1, 1)]
+        asking = asking.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
+    cell = F.xxhash64("grid", "cube_x", "cube_y", "cube_z").alias("_cell")
+    asking = asking.select(F.col("spot").alias("from"), *[F.col(a).alias(f"from_{a}") for a in "xyz"], "reach", cell)
+
+    met = skew_split_join(placed, asking, "cell", "_cell", broadcast=False)
     chord = F.sqrt(sum((F.col(a) - F.col(f"from_{a}")) ** 2 for a in "xyz"))
     distance = 2 * EARTH_KM * F.asin(F.least(chord / (2 * EARTH_KM), F.lit(1.0)))
-    met = met.select("from", "ids", distance.alias("km")).where(F.col("km") <= within_km)
+    met = met.select("from", "ids", "reach", distance.alias("km")).where(F.col("km") <= F.col("reach"))
     offered = met.select("from", F.round("km", 3).alias("distance_km"), F.explode("ids").alias("nearby_id"))
     best = top_n_per_group(offered, ["from"], ["distance_km", "nearby_id"], n + 1).groupBy("from").agg(F.sort_array(F.collect_list(F.struct("distance_km", "nearby_id"))).alias("near"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, data_dir
 from flockscope import queries
+from flockscope.operators.ranking import top_n_per_group
 from flockscope.plans import network, names, nearby
 from flockscope.plans.network import follow_core_levels, follow_triangles, reach_within_hops
 from flockscope.session import stored
@@ -122,6 +124,25 @@ def test_neighbours_at_the_date_line_the_pole_and_one_spot(spark):
     assert not {"far", "none", "bad", "nan"} & set(got)
 
 
+def test_a_crowd_is_not_offered_to_each_of_its_accounts(spark, monkeypatch):
+    offered = []
+    monkeypatch.setattr(nearby, "top_n_per_group", lambda df, *rest: offered.append(df) or top_n_per_group(df, *rest))
+    rnd = random.Random(3)
+    # A city of many accounts, a suburb that sees it from afar, and one account on its own between them.
+    places = [(f"c{i}", rnd.gauss(40.0, 0.02), rnd.gauss(-75.0, 0.02)) for i in range(1500)]
+    places += [(f"s{i}", rnd.gauss(40.25, 0.001), rnd.gauss(-75.0, 0.001)) for i in range(4)] + [("between", 40.15, -75.0)]
+    table = spark.createDataFrame([(i, i, 1, 1, 1, 1, None, "x", None, lon, lat) for i, lat, lon in places], PROFILE)
+    got = defaultdict(list)
+    for r in sorted(nearby.accounts_nearby(table).collect()):
+        got[r.user_id].append((r.distance_km, r.nearby_id))
+
+    at = [(i, [math.cos(b) * math.cos(a), math.cos(b) * math.sin(a), math.sin(b)]) for i, b, a in ((i, math.radians(lat), math.radians(lon)) for i, lat, lon in places)]
+    for i, here in at[::25] + at[-5:]:
+        km = sorted((round(2 * 6371 * math.asin(math.dist(here, there) / 2), 3), j) for j, there in at if j != i)
+        assert got[i] == [near for near in km[:5] if near[0] <= 25]
+    assert offered[-1].count() < 20 * len(places)
+
+
 def test_names_made_in_series(spark):
     made = ["Moran_0001", "moran_0002 ", "moran_0010", "anan", "ananan", "an", "a", None, "", "émile", "emile", "moran_0001"]
     table = spark.createDataFrame([(f"u{i}", n, 1, 1, 1, 1, None, None, None, None, None) for i, n in enumerate(made)], PROFILE)
